@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import DEFAULT_TZ, with_local_calendar
-from gaugeflow.operators import anomalies
+from gaugeflow.operators import anomalies, peaks, periods, profiles, quality, rollups
 from gaugeflow.operators import samples as sample_ops
 from gaugeflow.plans import store
 from gaugeflow.session import use_utc
@@ -177,3 +177,319 @@ def events_anomaly_entry(
     flow = with_local_calendar(sample_ops.valid_flow(samples_df), tz)
     scored = anomalies.robust_zscore(flow, threshold)
     return anomalies.top_anomalies(scored, top_n)
+
+
+# ---------------------------------------------------------------------------
+# Calendar profiles
+# ---------------------------------------------------------------------------
+
+
+def hourly_pattern(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Average net flow per local hour for each metric, always 24 rows."""
+    return profiles.hourly_pattern(calendar_flow(spark, base_dir, tz))
+
+
+def weekday_pattern(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Average net flow per local weekday with data."""
+    return profiles.weekday_pattern(calendar_flow(spark, base_dir, tz))
+
+
+def daily_balance(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Daily mean flow, summed growth and attrition rates, peak value and count."""
+    return profiles.daily_balance(calendar_flow(spark, base_dir, tz))
+
+
+def heatmap(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Mean net flow per observed local weekday and hour."""
+    return profiles.heatmap(calendar_flow(spark, base_dir, tz))
+
+
+def heatmap_scale(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Colour scale of each metric's heatmap with an exact 95th percentile."""
+    return profiles.heatmap_scale(heatmap(spark, base_dir, tz))
+
+
+def heatmap_scale_approx(
+    spark: SparkSession, base_dir: str, accuracy: int = 10_000, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Colour scale of each metric's heatmap with an approximate 95th percentile."""
+    return profiles.heatmap_scale(heatmap(spark, base_dir, tz), approx=True, accuracy=accuracy)
+
+
+def heatmap_grid(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The full 7 x 24 weekday-hour grid per metric with colour intensities."""
+    cells = heatmap(spark, base_dir, tz)
+    return profiles.heatmap_grid(cells, profiles.heatmap_scale(cells))
+
+
+def calendar_labels(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Spanish day names, hour label and day-month label of every valid-flow sample."""
+    return profiles.calendar_labels(calendar_flow(spark, base_dir, tz))
+
+
+# ---------------------------------------------------------------------------
+# Period statistics
+# ---------------------------------------------------------------------------
+
+
+def calendar_slice(
+    spark: SparkSession,
+    base_dir: str,
+    hour: int | None = None,
+    day: str | None = None,
+    date_from=None,
+    date_to=None,
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Valid-flow samples of a local hour, weekday, date or inclusive date range."""
+    return periods.calendar_slice(calendar_flow(spark, base_dir, tz), hour, day, date_from, date_to)
+
+
+def describe_dataset(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Overview of each metric's valid-flow history."""
+    return periods.describe_dataset(calendar_flow(spark, base_dir, tz))
+
+
+def hour_stats(spark: SparkSession, base_dir: str, hour: int = 8, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Net-flow statistics of one local hour of day (08h unless given)."""
+    return periods.hour_stats(calendar_flow(spark, base_dir, tz), hour)
+
+
+def weekday_stats(
+    spark: SparkSession, base_dir: str, day: str = "miercoles", tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Statistics of one local weekday (Wednesday unless given)."""
+    return periods.weekday_stats(calendar_flow(spark, base_dir, tz), day)
+
+
+def date_stats(
+    spark: SparkSession, base_dir: str, date: str = "2026-02-10", tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Value and net-flow statistics of one local date."""
+    return periods.date_stats(calendar_flow(spark, base_dir, tz), date)
+
+
+def date_range_stats(
+    spark: SparkSession,
+    base_dir: str,
+    start_date: str = "2026-01-10",
+    end_date: str = "2026-02-10",
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Statistics over an inclusive range of local dates."""
+    return periods.date_range_stats(calendar_flow(spark, base_dir, tz), start_date, end_date)
+
+
+def compare_periods(
+    spark: SparkSession,
+    base_dir: str,
+    period_a: str = "lunes",
+    period_b: str = "martes",
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Compare two periods (weekday names or dates): mean flow and peak value."""
+    return periods.compare_periods(calendar_flow(spark, base_dir, tz), period_a, period_b)
+
+
+def rank_by_dimension(
+    spark: SparkSession,
+    base_dir: str,
+    dimension: str = "hour",
+    score: str = "net_flow_mean",
+    top_n: int = 5,
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Top local hours or weekdays of each metric by a flow or value statistic."""
+    return periods.rank_by_dimension(calendar_flow(spark, base_dir, tz), dimension, score, top_n)
+
+
+# ---------------------------------------------------------------------------
+# Peaks
+# ---------------------------------------------------------------------------
+
+
+def top_peaks(spark: SparkSession, base_dir: str, top_n: int = 10, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Top growth and attrition peaks per metric with the glitch flag."""
+    return peaks.top_peaks(calendar_flow(spark, base_dir, tz), top_n)
+
+
+def suspicious_peaks(
+    spark: SparkSession, base_dir: str, top_n: int = 10, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Flagged peaks with their nearest opposite peak."""
+    return peaks.suspicious_peaks(calendar_flow(spark, base_dir, tz), top_n)
+
+
+def extreme_events(
+    spark: SparkSession,
+    base_dir: str,
+    direction: str = "growth",
+    top_n: int = 5,
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Strongest growth (or attrition) moments per metric with the gauge value."""
+    return peaks.extreme_events(calendar_flow(spark, base_dir, tz), direction, top_n)
+
+
+# ---------------------------------------------------------------------------
+# Rollups, summaries and series serving
+# ---------------------------------------------------------------------------
+
+
+def _sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return samples(spark, base_dir).select(*sample_ops.SAMPLE_COLUMNS)
+
+
+def _write_rollup(spark: SparkSession, base_dir: str, unit: str, path: str) -> str:
+    rollups.rollup(_sample_rows(spark, base_dir), unit).write.mode("overwrite").parquet(path)
+    return path
+
+
+def _stored_rollup(spark: SparkSession, base_dir: str, unit: str) -> DataFrame:
+    name = f"rollup_{unit}"
+    return store.stored(
+        spark, base_dir, name, lambda path: _write_rollup(spark, base_dir, unit, path)
+    )
+
+
+def rollup_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense per-minute rollup: last value and mean net flow, empty minutes included.
+
+    Writes the minute rollup table.
+    """
+    path = store.session_table(spark, base_dir, "rollup_minute")
+    _write_rollup(spark, base_dir, "minute", path)
+    store.remember(spark, base_dir, "rollup_minute", path)
+    return spark.read.parquet(path)
+
+
+def rollup_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense per-hour rollup computed from samples; writes the hour rollup table."""
+    path = store.session_table(spark, base_dir, "rollup_hour")
+    _write_rollup(spark, base_dir, "hour", path)
+    store.remember(spark, base_dir, "rollup_hour", path)
+    return spark.read.parquet(path)
+
+
+def stride_downsample(spark: SparkSession, base_dir: str, cap: int = rollups.DEFAULT_CAP) -> DataFrame:
+    """The minute rollup thinned to about ``cap`` rows per metric."""
+    return rollups.stride_downsample(_stored_rollup(spark, base_dir, "minute"), "minute", cap)
+
+
+def adaptive_timeseries(
+    spark: SparkSession,
+    base_dir: str,
+    start=None,
+    end=None,
+    granularity: str = "auto",
+    cap: int = rollups.DEFAULT_CAP,
+) -> DataFrame:
+    """Series for a range at minute or hour resolution, thinned to about ``cap`` points."""
+    start, end = parse_instant(start), parse_instant(end)
+    return rollups.adaptive_timeseries(
+        _stored_rollup(spark, base_dir, "minute"),
+        _stored_rollup(spark, base_dir, "hour"),
+        start,
+        end,
+        granularity,
+        cap,
+    )
+
+
+def period_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overall period of the sample table, all metrics pooled."""
+    return rollups.period_summary(_sample_rows(spark, base_dir))
+
+
+def metric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-metric KPI record; also writes the nested JSON summary report."""
+    kpis = rollups.metric_summary(_sample_rows(spark, base_dir))
+    report = summary_report(rollups.period_summary(_sample_rows(spark, base_dir)), kpis)
+    report.write.mode("overwrite").json(store.session_table(spark, base_dir, "summary_report"))
+    return kpis
+
+
+def summary_report(period: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Nested summary records: the period and a map from the metric to its KPIs.
+
+    There is one record per metric, so the report never gathers every metric
+    into one row; concatenating the maps gives the whole-dataset view.
+    """
+    fields = [c for c in kpis.columns if c != "metric"]
+    return kpis.crossJoin(F.broadcast(period)).select(
+        F.struct("start", "end", "total_points", "duration_hours").alias("period"),
+        F.create_map(F.col("metric"), F.struct(*fields)).alias("metrics"),
+    )
+
+
+def parse_instant(value):
+    """An inclusive bound: ``None``, a datetime, or ISO text (naive text is UTC)."""
+    import datetime as _dt
+
+    if value is None or isinstance(value, _dt.datetime):
+        return value
+    if isinstance(value, _dt.date):
+        return _dt.datetime(value.year, value.month, value.day)
+    text = str(value).strip()
+    parsed = _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if parsed.tzinfo is not None:
+        parsed = parsed.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return parsed
+
+
+def time_range_samples(
+    spark: SparkSession,
+    base_dir: str,
+    start=None,
+    end=None,
+    valid_only: bool = False,
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Stored samples between two optional instants, reading only matching date partitions."""
+    start, end = parse_instant(start), parse_instant(end)
+    df = store.with_partition_bounds(samples(spark, base_dir), start, end, tz)
+    df = rollups.in_range(df, start, end)
+    if valid_only:
+        df = sample_ops.valid_flow(df)
+    return df.select(*sample_ops.SAMPLE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+# ---------------------------------------------------------------------------
+
+
+def datapoint_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw deliveries the sample table does not use, with the reason.
+
+    Writes the quarantine table beside the samples.
+    """
+    use_utc(spark)
+    rows = quality.datapoint_quarantine(read_table(spark, base_dir, "datapoints"))
+    path = store.session_table(spark, base_dir, "datapoint_quarantine")
+    rows.write.mode("overwrite").parquet(path)
+    store.remember(spark, base_dir, "datapoint_quarantine", path)
+    return spark.read.parquet(path)
+
+
+def _intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sample_ops.series_intervals(read_table(spark, base_dir, "gauge_series"))
+
+
+def series_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every gap in each metric's samples."""
+    return quality.series_gap_report(_sample_rows(spark, base_dir), _intervals(spark, base_dir))
+
+
+def daily_coverage(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per metric and local date: completeness against the declared cadence."""
+    return quality.daily_coverage(_sample_rows(spark, base_dir), _intervals(spark, base_dir), tz)
+
+
+def catalog_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared and undeclared metrics, their row counts and cadence."""
+    return quality.catalog_reconcile(
+        read_table(spark, base_dir, "gauge_series"),
+        read_table(spark, base_dir, "datapoints"),
+        _sample_rows(spark, base_dir),
+    )

@@ -30,7 +30,7 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64()
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
@@ -47,14 +47,22 @@ def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return out
 
 
+def _is_time(v) -> bool:
+    import datetime as dt
+
+    import numpy as np
+
+    return isinstance(v, (dt.date, np.datetime64, pd.Timestamp))
+
+
 def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if _is_time(a) or _is_time(b):
+        return pd.Timestamp(a) == pd.Timestamp(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return pd.Timestamp(a) == pd.Timestamp(b)
-    return pd.Timestamp(a) == pd.Timestamp(b) if "datetime64" in type(a).__name__ else a == b
+    return a == b
 
 
 def assert_same(spark_df, expected: pd.DataFrame, keys: list[str], rel: float = 1e-9) -> None:
