@@ -31,7 +31,7 @@ def clean_double(col: Column | str) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Text to double when it is a finite decimal number, else null."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 

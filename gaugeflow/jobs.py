@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.calendar import DEFAULT_TZ, with_local_calendar
 from gaugeflow.operators import anomalies, peaks, periods, profiles, quality, rollups
 from gaugeflow.operators import samples as sample_ops
-from gaugeflow.plans import store
+from gaugeflow.plans import ingest, store
 from gaugeflow.session import use_utc
+from gaugeflow.sources import exports
 from gaugeflow.sources.tables import read_table
 
 SAMPLES = "datapoint_samples"
@@ -31,7 +32,9 @@ def build_datapoint_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Derive the sample table of the push feed from the raw tables (lazy)."""
     use_utc(spark)
     return sample_ops.datapoint_samples(
-        read_table(spark, base_dir, "datapoints"), read_table(spark, base_dir, "gauge_series")
+        read_table(spark, base_dir, "datapoints"),
+        read_table(spark, base_dir, "gauge_series"),
+        keep_origin=True,
     )
 
 
@@ -403,23 +406,11 @@ def period_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-metric KPI record; also writes the nested JSON summary report."""
-    kpis = rollups.metric_summary(_sample_rows(spark, base_dir))
-    report = summary_report(rollups.period_summary(_sample_rows(spark, base_dir)), kpis)
-    report.write.mode("overwrite").json(store.session_table(spark, base_dir, "summary_report"))
-    return kpis
-
-
-def summary_report(period: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Nested summary records: the period and a map from the metric to its KPIs.
-
-    There is one record per metric, so the report never gathers every metric
-    into one row; concatenating the maps gives the whole-dataset view.
-    """
-    fields = [c for c in kpis.columns if c != "metric"]
-    return kpis.crossJoin(F.broadcast(period)).select(
-        F.struct("start", "end", "total_points", "duration_hours").alias("period"),
-        F.create_map(F.col("metric"), F.struct(*fields)).alias("metrics"),
+    rows = _sample_rows(spark, base_dir)
+    ingest.summary_report(rows).write.mode("overwrite").json(
+        store.session_table(spark, base_dir, "summary_report")
     )
+    return rollups.metric_summary(rows)
 
 
 def parse_instant(value):
@@ -493,3 +484,82 @@ def catalog_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "datapoints"),
         _sample_rows(spark, base_dir),
     )
+
+
+# ---------------------------------------------------------------------------
+# Wide CSV exports
+# ---------------------------------------------------------------------------
+
+EXPORTS = "exports"
+
+
+def export_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable cell of every loadable export file, before dedup."""
+    use_utc(spark)
+    return exports.export_cells(read_table(spark, base_dir, "export_files"))
+
+
+def export_ingest_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export files that cannot be loaded, and why."""
+    return exports.ingest_failures(read_table(spark, base_dir, "export_files"))
+
+
+def _run_export_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    return ingest.ingest_exports(
+        spark,
+        read_table(spark, base_dir, "export_files"),
+        read_table(spark, base_dir, "gauge_series"),
+        out_dir,
+        mode="overwrite",
+    )
+
+
+def export_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The export ingest job: parse every file under its own header, dedup, derive rates.
+
+    Writes the sample table (partitioned by local date), the minute and hour
+    rollups, the summary report and the failure list below this session's
+    store folder, replacing the previous run's outputs.
+    """
+    use_utc(spark)
+    out_dir = store.session_table(spark, base_dir, EXPORTS)
+    path = _run_export_ingest(spark, base_dir, out_dir)
+    store.remember(spark, base_dir, EXPORTS, path)
+    return store.read_samples(spark, path).select(*sample_ops.SAMPLE_COLUMNS)
+
+
+def stored_export_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """This session's export sample table, running the ingest the first time."""
+    return store.stored(
+        spark,
+        base_dir,
+        EXPORTS,
+        lambda _path: _run_export_ingest(
+            spark, base_dir, store.session_table(spark, base_dir, EXPORTS)
+        ),
+    )
+
+
+def export_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row audit of an export ingest: files, failures, cells, rows, gaps, range, metrics."""
+    files = read_table(spark, base_dir, "export_files")
+    rows = stored_export_samples(spark, base_dir)
+    file_counts = files.agg(F.count(F.lit(1)).alias("files"))
+    failed = exports.ingest_failures(files).agg(F.count(F.lit(1)).alias("failed_files"))
+    cells = exports.export_cells(files).agg(F.count(F.lit(1)).alias("cells_before_dedup"))
+    kept = rows.agg(
+        F.count(F.lit(1)).alias("rows_after_dedup"),
+        F.count_if(F.col("rate_per_sec").isNull() & F.col("delta_seconds").isNotNull()).alias("gaps"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+        F.count_distinct("metric").alias("distinct_metrics"),
+    )
+    # Each side is a single-row global aggregate, so combining them pairs one row with one row.
+    return file_counts.crossJoin(failed).crossJoin(cells).crossJoin(kept)
+
+
+def export_overlap_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instants exported more than once with disagreeing values, and the value kept."""
+    use_utc(spark)
+    cells = exports.export_cells(read_table(spark, base_dir, "export_files"))
+    return exports.overlap_conflicts(cells)

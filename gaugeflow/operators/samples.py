@@ -12,20 +12,24 @@ previous sample of the same metric:
 A step longer than twice the metric's expected interval is a gap: the delta and
 rate are nulled, ``delta_seconds`` stays.
 
-Scale: the series window is partitioned by metric *and UTC day*, so a metric
-with a long or dense history spreads over many tasks. Each day's first sample
-takes its predecessor from a small per-(metric, day) table of last samples,
-lagged over days and joined back. Dedup happens in the same sorted window, so
-raw readings are shuffled once.
+Scale: the series window is partitioned by metric *and local date*, so a
+metric with a long or dense history spreads over many tasks, and each task
+holds whole date partitions of the stored table. Each date's first sample takes
+its predecessor from a small per-(metric, date) table of last samples, lagged
+over dates and joined back. Dedup happens in the same sorted window, so raw
+readings are shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.calendar import DEFAULT_TZ, local_date
+
 DEFAULT_INTERVAL_S = 10
-MICROS_PER_DAY = 86_400_000_000
+# Which reading of the push feed wins a (metric, timestamp) key.
+DATAPOINT_ORDER = ["received_at", "point_id"]
 
 SAMPLE_COLUMNS = [
     "metric",
@@ -64,15 +68,14 @@ def readings_from_datapoints(datapoints: DataFrame) -> DataFrame:
     )
 
 
-def _utc_day(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY))
-
-
 def derive_samples(
     readings: DataFrame,
     order_by: list[str],
     intervals: DataFrame | None = None,
     default_interval_s: int = DEFAULT_INTERVAL_S,
+    tz: str = DEFAULT_TZ,
+    prior_days: DataFrame | None = None,
+    keep_origin: bool = False,
 ) -> DataFrame:
     """Keep one reading per ``(metric, timestamp)`` and add rates of change.
 
@@ -80,31 +83,40 @@ def derive_samples(
     the first reading in ``order_by`` order wins each key. ``intervals`` maps
     metrics to their expected cadence (``metric, interval_s``); a metric with
     none uses ``default_interval_s``.
+
+    The series window runs per metric and local date. ``prior_days`` (see
+    :func:`day_index`) supplies the last sample of dates that are not being
+    recomputed, so a subset of dates can be rebuilt on its own. With
+    ``keep_origin`` the result also carries ``local_date`` and an ``origin``
+    struct of the winning reading's ``order_by`` values.
     """
-    day = "_day"
+    day = "local_date"
     keyed = readings.select(
-        "metric", "timestamp", "value", *order_by, _utc_day(F.col("timestamp")).alias(day)
+        "metric", "timestamp", "value", *order_by, local_date("timestamp", tz).alias(day)
     )
     w = Window.partitionBy("metric", day).orderBy("timestamp", *order_by)
     kept = (
         keyed.withColumn("_prev_key", F.lag("timestamp").over(w))
         .where(F.col("_prev_key").isNull() | (F.col("_prev_key") != F.col("timestamp")))
-        .select("metric", day, "timestamp", "value")
+        .select("metric", day, "timestamp", "value", F.struct(*order_by).alias("origin"))
     )
     w_kept = Window.partitionBy("metric", day).orderBy("timestamp")
     within = kept.withColumns(
         {"_prev_ts": F.lag("timestamp").over(w_kept), "_prev_value": F.lag("value").over(w_kept)}
     )
 
-    day_last = kept.groupBy("metric", day).agg(
-        F.max("timestamp").alias("_last_ts"), F.max_by("value", "timestamp").alias("_last_value")
-    )
+    day_last = day_index(kept)
+    if prior_days is not None:
+        outside = prior_days.select(*DAY_INDEX_COLUMNS).join(
+            day_last.select("metric", day), ["metric", day], "left_anti"
+        )
+        day_last = day_last.unionByName(outside)
     w_days = Window.partitionBy("metric").orderBy(day)
     carry = day_last.select(
         "metric",
         day,
-        F.lag("_last_ts").over(w_days).alias("_carry_ts"),
-        F.lag("_last_value").over(w_days).alias("_carry_value"),
+        F.lag("last_ts").over(w_days).alias("_carry_ts"),
+        F.lag("last_value").over(w_days).alias("_carry_value"),
     )
     if intervals is not None:
         carry = carry.join(intervals, "metric", "left")
@@ -118,6 +130,7 @@ def derive_samples(
     first_in_day = F.col("_prev_ts").isNull()
     prev_ts = F.when(first_in_day, F.col("_carry_ts")).otherwise(F.col("_prev_ts"))
     prev_value = F.when(first_in_day, F.col("_carry_value")).otherwise(F.col("_prev_value"))
+    extra = [day, "origin"] if keep_origin else []
     return with_flow_columns(
         joined.select(
             "metric",
@@ -126,16 +139,35 @@ def derive_samples(
             prev_ts.alias("_p_ts"),
             prev_value.alias("_p_value"),
             "interval_s",
-        )
+            *extra,
+        ),
+        extra,
     )
 
 
-def with_flow_columns(df: DataFrame) -> DataFrame:
+DAY_INDEX_COLUMNS = ["metric", "local_date", "first_ts", "last_ts", "last_value"]
+
+
+def day_index(samples: DataFrame) -> DataFrame:
+    """One row per metric and local date: first and last instant, last value.
+
+    It is tiny next to the samples (one row per series-day) and lets a job
+    find the sample just before or after a date without reading that date.
+    """
+    return samples.groupBy("metric", "local_date").agg(
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.max_by("value", "timestamp").alias("last_value"),
+    )
+
+
+def with_flow_columns(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Sample columns from ``value``, the previous sample and the interval.
 
     Expects ``_p_ts``, ``_p_value`` (null on a metric's first sample) and
-    ``interval_s``; returns :data:`SAMPLE_COLUMNS`.
+    ``interval_s``; returns :data:`SAMPLE_COLUMNS` plus the ``extra`` columns.
     """
+    extra = extra or []
     delta_seconds = (F.unix_micros("timestamp") - F.unix_micros("_p_ts")) / F.lit(1_000_000.0)
     in_step = delta_seconds <= F.lit(2.0) * F.col("interval_s")
     delta = F.when(in_step, F.col("value") - F.col("_p_value"))
@@ -147,6 +179,7 @@ def with_flow_columns(df: DataFrame) -> DataFrame:
         delta.alias("delta"),
         delta_seconds.alias("delta_seconds"),
         rate.alias("rate_per_sec"),
+        *extra,
     )
     return out.select(
         *SAMPLE_COLUMNS[:6],
@@ -157,10 +190,17 @@ def with_flow_columns(df: DataFrame) -> DataFrame:
         F.when(F.col("rate_per_sec") < 0, -F.col("rate_per_sec")).otherwise(F.lit(0.0)).alias(
             "net_attrition"
         ),
+        *extra,
     )
 
 
-def datapoint_samples(datapoints: DataFrame, gauge_series: DataFrame | None) -> DataFrame:
+def datapoint_samples(
+    datapoints: DataFrame,
+    gauge_series: DataFrame | None,
+    tz: str = DEFAULT_TZ,
+    prior_days: DataFrame | None = None,
+    keep_origin: bool = False,
+) -> DataFrame:
     """Sample table of the push feed.
 
     Per ``(metric, timestamp)`` the earliest-received reading wins, then the
@@ -169,7 +209,12 @@ def datapoint_samples(datapoints: DataFrame, gauge_series: DataFrame | None) ->
     """
     intervals = series_intervals(gauge_series) if gauge_series is not None else None
     return derive_samples(
-        readings_from_datapoints(datapoints), ["received_at", "point_id"], intervals
+        readings_from_datapoints(datapoints),
+        DATAPOINT_ORDER,
+        intervals,
+        tz=tz,
+        prior_days=prior_days,
+        keep_origin=keep_origin,
     )
 
 

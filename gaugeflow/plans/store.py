@@ -37,10 +37,14 @@ def write_samples(
 
     Rows are sorted by metric and time inside each task (no extra shuffle), so
     Parquet min/max statistics let readers skip row groups by metric or time.
+    An ``origin`` column (which reading won each key) is kept when present,
+    so later batches can be merged in.
     """
+    extra = ["origin"] if "origin" in samples.columns else []
+    if PARTITION_COLUMN not in samples.columns:
+        samples = samples.withColumn(PARTITION_COLUMN, local_date("timestamp", tz))
     (
-        samples.select(*SAMPLE_COLUMNS)
-        .withColumn(PARTITION_COLUMN, local_date("timestamp", tz))
+        samples.select(*SAMPLE_COLUMNS, *extra, PARTITION_COLUMN)
         .sortWithinPartitions(PARTITION_COLUMN, "metric", "timestamp")
         .write.mode(mode)
         .partitionBy(PARTITION_COLUMN)
