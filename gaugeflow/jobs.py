@@ -9,11 +9,11 @@ must persist a table write it below the session's store folder (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import DEFAULT_TZ, with_local_calendar
-from gaugeflow.operators import anomalies, peaks, periods, profiles, quality, rollups
+from gaugeflow.operators import anomalies, peaks, periods, profiles, quality, rollups, training
 from gaugeflow.operators import samples as sample_ops
 from gaugeflow.plans import ingest, store
 from gaugeflow.session import use_utc
@@ -563,3 +563,152 @@ def export_overlap_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     cells = exports.export_cells(read_table(spark, base_dir, "export_files"))
     return exports.overlap_conflicts(cells)
+
+
+# ---------------------------------------------------------------------------
+# Hourly training set, backtests and forecasts
+# ---------------------------------------------------------------------------
+
+
+def _windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "outlier_windows")
+
+
+def hourly_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean valid flow per metric and UTC hour, known-bad hours removed, 24-row lag attached."""
+    flow = sample_ops.valid_flow(_sample_rows(spark, base_dir))
+    return training.hourly_training_set(flow, _windows(spark, base_dir))
+
+
+def exclude_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly buckets removed by the known-outlier windows, counted per metric."""
+    flow = sample_ops.valid_flow(_sample_rows(spark, base_dir))
+    return training.exclude_intervals(training.hourly_flow(flow), _windows(spark, base_dir))
+
+
+def calendar_features(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The ten calendar features and the lag of every hourly training row."""
+    return training.calendar_features(hourly_training_set(spark, base_dir), tz)
+
+
+def walk_forward_folds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expanding training sets and 18-hour test blocks counted back from the end."""
+    return training.walk_forward_folds(hourly_training_set(spark, base_dir))
+
+
+def _hourly_and_folds(spark: SparkSession, base_dir: str):
+    hourly = hourly_training_set(spark, base_dir)
+    return hourly, training.walk_forward_folds(hourly)
+
+
+def baseline_fit(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Median hourly flow per local hour, per fold and for the final model (fold -1)."""
+    hourly, folds = _hourly_and_folds(spark, base_dir)
+    return training.baseline_fit(hourly, folds, tz)
+
+
+def baseline_predict(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Baseline predictions of every test hour with their errors."""
+    hourly, folds = _hourly_and_folds(spark, base_dir)
+    return training.baseline_predict(hourly, folds, training.baseline_fit(hourly, folds, tz), tz)
+
+
+def fold_metrics_baseline(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """MAE, RMSE and R squared of the baseline on each fold."""
+    return training.fold_metrics(baseline_predict(spark, base_dir, tz))
+
+
+def ridge_backtest(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Walk-forward ridge predictions with per-fold scores."""
+    hourly, folds = _hourly_and_folds(spark, base_dir)
+    return training.ridge_backtest(hourly, folds, tz)
+
+
+def _exact_fold_scores(spark: SparkSession, base_dir: str, tz: str) -> DataFrame:
+    base = fold_metrics_baseline(spark, base_dir, tz).select(
+        "metric", F.lit("baseline").alias("model"), "fold", "mae", "rmse", "r2"
+    )
+    ridge = (
+        ridge_backtest(spark, base_dir, tz)
+        .select(
+            "metric",
+            F.lit("ridge").alias("model"),
+            "fold",
+            F.col("fold_mae").alias("mae"),
+            F.col("fold_rmse").alias("rmse"),
+            F.col("fold_r2").alias("r2"),
+        )
+        .distinct()
+    )
+    return base.unionByName(ridge)
+
+
+def exact_leaderboard(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Leaderboard of the exactly reproducible candidates: baseline and ridge."""
+    return training.leaderboard(_exact_fold_scores(spark, base_dir, tz))
+
+
+def model_quality_grade(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Grade of each exact candidate's mean R squared."""
+    board = exact_leaderboard(spark, base_dir, tz)
+    return board.select("metric", "model", "r2", training.quality_grade(F.col("r2")).alias("grade"))
+
+
+def baseline_feature_importance(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Share of each local hour in the final baseline's absolute medians."""
+    return training.baseline_importance(baseline_fit(spark, base_dir, tz))
+
+
+def top_features(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The eight most important hours of each metric's final baseline."""
+    return training.top_features(baseline_feature_importance(spark, base_dir, tz))
+
+
+def ridge_feature_importance(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Coefficients and their shares for a ridge fitted on all lagged hourly rows."""
+    hourly, folds = _hourly_and_folds(spark, base_dir)
+    return training.ridge_importance(training.ridge_final(hourly, folds, tz))
+
+
+def residual_spread(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """In-sample residual spread of the final baseline, which sets the forecast band."""
+    hourly, folds = _hourly_and_folds(spark, base_dir)
+    fit = training.baseline_fit(hourly, folds, tz)
+    return training.baseline_residual_spread(hourly, folds, fit, tz)
+
+
+def forecast_baseline(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """48-hour baseline forecast per metric with its band; writes the forecast table."""
+    hourly, folds = _hourly_and_folds(spark, base_dir)
+    fit = training.baseline_fit(hourly, folds, tz)
+    band = training.baseline_residual_spread(hourly, folds, fit, tz)
+    forecast = training.forecast_baseline(hourly, folds, fit, band, tz)
+    path = store.session_table(spark, base_dir, "forecast")
+    forecast.write.mode("overwrite").parquet(path)
+    store.remember(spark, base_dir, "forecast", path)
+    return spark.read.parquet(path)
+
+
+def _stored_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = store.recall(spark, base_dir, "forecast")
+    if path is None:
+        return forecast_baseline(spark, base_dir)
+    return spark.read.parquet(path)
+
+
+def forecast_horizon(spark: SparkSession, base_dir: str, hours_ahead: int = 24) -> DataFrame:
+    """The first ``hours_ahead`` hours (1 to 48) of each metric's stored forecast."""
+    if isinstance(hours_ahead, bool) or int(hours_ahead) != hours_ahead or not 1 <= hours_ahead <= 48:
+        raise ValueError(f"hours_ahead must be 1 to 48, got {hours_ahead!r}")
+    fc = _stored_forecast(spark, base_dir)
+    return fc.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("metric").orderBy("timestamp"))
+    ).where(F.col("_r") <= int(hours_ahead)).drop("_r")
+
+
+def forecast_recursive_ridge(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """48-hour recursive ridge forecast with its in-sample band."""
+    hourly, folds = _hourly_and_folds(spark, base_dir)
+    coefs = training.ridge_final(hourly, folds, tz)
+    band = training.ridge_residual_spread(hourly, folds, coefs, tz)
+    return training.forecast_recursive_ridge(hourly, folds, coefs, band, tz)

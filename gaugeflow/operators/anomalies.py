@@ -240,3 +240,46 @@ def _calendar_flow_sql() -> str:
 # Reference SQL (DuckDB) for the default scoring and the default top list.
 ROBUST_ZSCORE_SQL = _scored_sql(_calendar_flow_sql())
 TOP_ANOMALIES_SQL = _top_sql(ROBUST_ZSCORE_SQL, 15)
+
+ANOMALY_COUNTS_SQL = f"""
+WITH z AS ({ROBUST_ZSCORE_SQL})
+SELECT metric, count(*) AS total_points, count(*) FILTER (WHERE is_anomaly) AS n_anomalies,
+       count(*) FILTER (WHERE is_anomaly) AS n_filtered
+FROM z GROUP BY metric
+"""
+
+ANOMALY_DIGEST_SQL = f"""
+WITH z AS ({ROBUST_ZSCORE_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY metric ORDER BY abs(z_robust) DESC, timestamp) AS rank
+  FROM z WHERE is_anomaly
+)
+SELECT metric, timestamp, net_flow, z_robust, hour, hour_median,
+       CASE WHEN z_robust > 0 THEN 'growth_spike' ELSE 'attrition_spike' END AS type,
+       count(*) OVER (PARTITION BY metric) AS n_found
+FROM r WHERE rank <= 10
+"""
+
+# Samples of the shared events table: every event type is a gauge with an
+# hourly cadence, and the smallest event id wins a repeated instant.
+_EVENT_FLOW_SQL = """
+WITH r AS (
+  SELECT event_type AS metric, ts AS timestamp, value, event_id FROM events
+  WHERE event_type IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+), k AS (
+  SELECT metric, timestamp, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY metric, timestamp ORDER BY event_id) AS rn FROM r
+  ) WHERE rn = 1
+), l AS (
+  SELECT metric, timestamp, value,
+         (epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w)) / 1000000.0::DOUBLE AS ds,
+         value - lag(value) OVER w AS d
+  FROM k WINDOW w AS (PARTITION BY metric ORDER BY timestamp)
+)
+SELECT metric, timestamp, value, CASE WHEN ds <= 7200 THEN d / ds END AS net_flow,
+       hour(timestamp - INTERVAL 5 HOUR)::INTEGER AS hour,
+       (isodow(timestamp - INTERVAL 5 HOUR) - 1)::INTEGER AS dow_num
+FROM l WHERE ds <= 7200
+"""
+
+EVENTS_ANOMALY_ENTRY_SQL = _top_sql(_scored_sql(_EVENT_FLOW_SQL), 15)

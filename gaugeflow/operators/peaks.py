@@ -120,3 +120,19 @@ SELECT p.*, EXISTS (
 ) AS is_suspicious
 FROM p
 """
+
+SUSPICIOUS_PEAKS_SQL = "WITH t AS (" + TOP_PEAKS_SQL + """)
+SELECT p.metric, p.side, p.timestamp, p.net_flow,
+       arg_min(q.timestamp, (abs(epoch_us(q.timestamp) - epoch_us(p.timestamp)), q.timestamp)) AS counterpart_timestamp,
+       min(abs(epoch_us(q.timestamp) - epoch_us(p.timestamp))) / 1000000.0 AS seconds_apart
+FROM t p JOIN t q ON q.metric = p.metric AND q.side <> p.side
+  AND abs(epoch_us(q.timestamp) - epoch_us(p.timestamp)) <= 300000000
+GROUP BY p.metric, p.side, p.timestamp, p.net_flow
+"""
+
+EXTREME_EVENTS_SQL = "WITH f AS (" + CALENDAR_FLOW_SQL + """)
+SELECT metric, rank::INTEGER AS rank, timestamp, net_flow, trunc(value)::BIGINT AS value_at_moment FROM (
+  SELECT *, row_number() OVER (PARTITION BY metric ORDER BY net_flow DESC, timestamp) AS rank
+  FROM f WHERE net_flow > 0)
+WHERE rank <= 5
+"""

@@ -344,3 +344,6 @@ SELECT metric, rank::INTEGER AS rank, bucket::INTEGER AS bucket, lpad(bucket::VA
        score_value, n_buckets::INTEGER AS n_buckets
 FROM r WHERE rank <= 5
 """
+
+# With no parameter given the slice keeps every valid-flow sample.
+CALENDAR_SLICE_SQL = CALENDAR_FLOW_SQL

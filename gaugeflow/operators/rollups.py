@@ -235,3 +235,19 @@ SELECT metric, arg_min(value, timestamp) AS value_first, arg_max(value, timestam
        arg_min(timestamp, (net_flow, timestamp)) FILTER (WHERE net_flow IS NOT NULL) AS peak_attrition_at
 FROM s GROUP BY metric
 """
+
+ADAPTIVE_TIMESERIES_SQL = (
+    "WITH m AS (" + ROLLUP_MINUTE_SQL + "), h AS (" + ROLLUP_HOUR_SQL + """),
+nm AS (SELECT metric, count(*) AS n FROM m GROUP BY metric),
+chosen AS (
+  SELECT m.metric, 'minute' AS granularity, m.timestamp, m.value, m.net_flow FROM m JOIN nm USING (metric) WHERE nm.n <= 3000
+  UNION ALL
+  SELECT h.metric, 'hour' AS granularity, h.timestamp, h.value, h.net_flow FROM h JOIN nm USING (metric) WHERE nm.n > 3000
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY metric ORDER BY timestamp) AS rn,
+         count(*) OVER (PARTITION BY metric) AS cnt FROM chosen
+)
+SELECT metric, granularity, timestamp, value, net_flow FROM n
+WHERE cnt <= 3000 OR (rn - 1) % (cnt // 3000 + 1) = 0
+"""
+)
