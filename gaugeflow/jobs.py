@@ -9,13 +9,15 @@ must persist a table write it below the session's store folder (see
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import DEFAULT_TZ, with_local_calendar
 from gaugeflow.operators import anomalies, peaks, periods, profiles, quality, rollups, training
 from gaugeflow.operators import samples as sample_ops
-from gaugeflow.plans import ingest, store
+from gaugeflow.plans import ingest, merge, store
 from gaugeflow.session import use_utc
 from gaugeflow.sources import exports
 from gaugeflow.sources.tables import read_table
@@ -712,3 +714,73 @@ def forecast_recursive_ridge(spark: SparkSession, base_dir: str, tz: str = DEFAU
     coefs = training.ridge_final(hourly, folds, tz)
     band = training.ridge_residual_spread(hourly, folds, coefs, tz)
     return training.forecast_recursive_ridge(hourly, folds, coefs, band, tz)
+
+
+# ---------------------------------------------------------------------------
+# Incremental merges
+# ---------------------------------------------------------------------------
+
+DEFAULT_MERGE_CUTOFF = "2026-02-01T00:00:00"
+
+
+def _fresh_run(spark: SparkSession, base_dir: str, name: str) -> str:
+    import uuid
+
+    return store.session_table(spark, base_dir, name, uuid.uuid4().hex[:8])
+
+
+def samples_late_merge(
+    spark: SparkSession, base_dir: str, cutoff=DEFAULT_MERGE_CUTOFF, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Upsert readings received at or after ``cutoff`` into the table built before it.
+
+    The existing table is the sample table of every reading received before
+    the cutoff; the late readings are merged in place, rewriting only the
+    local-date partitions they change. The result equals a full rebuild.
+    """
+    use_utc(spark)
+    cutoff = parse_instant(cutoff)
+    datapoints = read_table(spark, base_dir, "datapoints")
+    intervals = _intervals(spark, base_dir)
+    path = os.path.join(_fresh_run(spark, base_dir, "late_merge"), "samples")
+    received = F.col("received_at") < F.lit(cutoff)
+    merge.merge_readings(
+        spark,
+        sample_ops.readings_from_datapoints(datapoints.where(received)),
+        path,
+        sample_ops.DATAPOINT_ORDER,
+        intervals,
+        tz,
+    )
+    merge.merge_readings(
+        spark,
+        sample_ops.readings_from_datapoints(datapoints.where(~received)),
+        path,
+        sample_ops.DATAPOINT_ORDER,
+        intervals,
+        tz,
+    )
+    return merge.read_table(spark, path)
+
+
+def export_incremental_merge(
+    spark: SparkSession, base_dir: str, cutoff=DEFAULT_MERGE_CUTOFF, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Merge export files uploaded at or after ``cutoff`` into the table of earlier files.
+
+    Only the batch's files are parsed; their failures are written to the run's
+    failure report. A kept cell is replaced when a batch file precedes its file
+    in code-point order, and the successors of changed samples are corrected.
+    """
+    use_utc(spark)
+    cutoff = parse_instant(cutoff)
+    files = read_table(spark, base_dir, "export_files")
+    intervals = _intervals(spark, base_dir)
+    run = _fresh_run(spark, base_dir, "export_merge")
+    path = os.path.join(run, "samples")
+    old = files.where(F.col("uploaded_at") < F.lit(cutoff))
+    new = files.where(F.col("uploaded_at") >= F.lit(cutoff))
+    merge.merge_readings(spark, exports.export_cells(old), path, exports.EXPORT_ORDER, intervals, tz)
+    exports.ingest_failures(new).write.mode("append").parquet(os.path.join(run, "ingest_failures"))
+    merge.merge_readings(spark, exports.export_cells(new), path, exports.EXPORT_ORDER, intervals, tz)
+    return merge.read_table(spark, path)

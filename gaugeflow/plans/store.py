@@ -58,9 +58,9 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path)
 
 
-def session_table(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Path of this session's copy of stored table ``name`` for ``base_dir``."""
-    return table_path(spark, source_key(base_dir), name)
+def session_table(spark: SparkSession, base_dir: str, *names: str) -> str:
+    """Path of this session's copy of stored table ``names`` for ``base_dir``."""
+    return table_path(spark, source_key(base_dir), *names)
 
 
 def remember(spark: SparkSession, base_dir: str, name: str, path: str) -> None:
