@@ -318,6 +318,13 @@ def top_peaks(spark: SparkSession, base_dir: str, top_n: int = 10, tz: str = DEF
     return peaks.top_peaks(calendar_flow(spark, base_dir, tz), top_n)
 
 
+def result_records(spark: SparkSession, base_dir: str, top_n: int = 10, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The peak list rendered as dashboard JSON records with local-offset times."""
+    from gaugeflow.functions.records import result_records as render
+
+    return render(top_peaks(spark, base_dir, top_n, tz), tz)
+
+
 def suspicious_peaks(
     spark: SparkSession, base_dir: str, top_n: int = 10, tz: str = DEFAULT_TZ
 ) -> DataFrame:
