@@ -553,18 +553,25 @@ def export_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row audit of an export ingest: files, failures, cells, rows, gaps, range, metrics."""
     files = read_table(spark, base_dir, "export_files")
     rows = stored_export_samples(spark, base_dir)
-    file_counts = files.agg(F.count(F.lit(1)).alias("files"))
-    failed = exports.ingest_failures(files).agg(F.count(F.lit(1)).alias("failed_files"))
-    cells = exports.export_cells(files).agg(F.count(F.lit(1)).alias("cells_before_dedup"))
-    kept = rows.agg(
-        F.count(F.lit(1)).alias("rows_after_dedup"),
-        F.count_if(F.col("rate_per_sec").isNull() & F.col("delta_seconds").isNotNull()).alias("gaps"),
-        F.min("timestamp").alias("first_timestamp"),
-        F.max("timestamp").alias("last_timestamp"),
-        F.count_distinct("metric").alias("distinct_metrics"),
-    )
-    # Each side is a single-row global aggregate, so combining them pairs one row with one row.
-    return file_counts.crossJoin(failed).crossJoin(cells).crossJoin(kept)
+    parts = [
+        files.agg(F.count(F.lit(1)).alias("files")),
+        exports.ingest_failures(files).agg(F.count(F.lit(1)).alias("failed_files")),
+        exports.export_cells(files).agg(F.count(F.lit(1)).alias("cells_before_dedup")),
+        rows.agg(
+            F.count(F.lit(1)).alias("rows_after_dedup"),
+            F.count_if(F.col("rate_per_sec").isNull() & F.col("delta_seconds").isNotNull()).alias("gaps"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"),
+            F.count_distinct("metric").alias("distinct_metrics"),
+        ),
+    ]
+    # Four one-row global aggregates stacked and folded into a single row.
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    cols = ["files", "failed_files", "cells_before_dedup", "rows_after_dedup", "gaps",
+            "first_timestamp", "last_timestamp", "distinct_metrics"]
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def export_overlap_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -791,3 +798,103 @@ def export_incremental_merge(
     exports.ingest_failures(new).write.mode("append").parquet(os.path.join(run, "ingest_failures"))
     merge.merge_readings(spark, exports.export_cells(new), path, exports.EXPORT_ORDER, intervals, tz)
     return merge.read_table(spark, path)
+
+
+# ---------------------------------------------------------------------------
+# Four-candidate backtest, selection, refit and the training job
+# ---------------------------------------------------------------------------
+
+
+def _tree_backtest(spark: SparkSession, base_dir: str, model: str, tz: str) -> DataFrame:
+    from gaugeflow.operators import models
+    from gaugeflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    hourly, folds = _hourly_and_folds(spark, base_dir)
+    return models.tree_backtest(hourly, folds, model, tz)
+
+
+def gbt_backtest(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Walk-forward backtest of boosted trees (100 trees, depth 3, rate 0.05, seed 42)."""
+    return _tree_backtest(spark, base_dir, "gbt", tz)
+
+
+def forest_backtest(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Walk-forward backtest of a random forest (200 trees, depth 8, leaves of 2+, seed 42)."""
+    return _tree_backtest(spark, base_dir, "forest", tz)
+
+
+def model_leaderboard(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Leaderboard of all four candidates per metric with skill against the baseline.
+
+    It is the leaderboard stored by this session's training job (run on first use).
+    """
+    return spark.read.parquet(_forecast_run(spark, base_dir, tz)["leaderboard"])
+
+
+def pick_winner(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per metric, the candidate with the lowest walk-forward MAE."""
+    board = model_leaderboard(spark, base_dir, tz)
+    return board.where(F.col("is_winner")).select(
+        "metric", F.col("model").alias("winner"), "mae", "rmse", "r2", "skill_vs_baseline"
+    )
+
+
+def _forecast_run(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> dict[str, str]:
+    from gaugeflow.plans import forecast as forecast_plan
+
+    found = store.recall(spark, base_dir, "forecast_job")
+    if found is not None:
+        return {name: os.path.join(found, name) for name in ("forecast", "models", "report", "leaderboard")}
+    out_dir = _fresh_run(spark, base_dir, "forecast_job")
+    flow = sample_ops.valid_flow(_sample_rows(spark, base_dir))
+    hourly_all = training.hourly_flow(flow)
+    excluded = training.excluded_hours(hourly_all, _windows(spark, base_dir))
+    paths = forecast_plan.run_forecast_job(
+        spark, hourly_training_set(spark, base_dir), excluded, out_dir, tz, mode="overwrite"
+    )
+    store.remember(spark, base_dir, "forecast_job", out_dir)
+    return paths
+
+
+def forecast_job(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The training job: backtest, pick, refit, forecast 48 hours; returns the forecast.
+
+    Writes the forecast, the final models, the leaderboard and the report.
+    """
+    use_utc(spark)
+    paths = _forecast_run(spark, base_dir, tz)
+    return spark.read.parquet(paths["forecast"])
+
+
+def refit_winner(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each metric's winner refitted on all lagged rows: where its model is saved."""
+    from gaugeflow.plans import forecast as forecast_plan
+
+    paths = _forecast_run(spark, base_dir, tz)
+    report = forecast_plan.read_report(spark, paths["report"])
+    return report.select(
+        "metric",
+        "winner",
+        F.col("trained_on.n_hours").alias("rows_trained"),
+        F.concat_ws("/", F.lit(paths["models"]), F.col("winner")).alias("model_path"),
+    )
+
+
+def model_info(spark: SparkSession, base_dir: str, flat: bool = True, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The model report read back, flattened per metric (or whole with ``flat=False``)."""
+    from gaugeflow.plans import forecast as forecast_plan
+
+    report = forecast_plan.read_report(spark, _forecast_run(spark, base_dir, tz)["report"])
+    return forecast_plan.flatten_report(report) if flat else report
+
+
+def pooled_model_backtest(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """All four candidates on folds cut at shared instants, scored and chosen per metric."""
+    from gaugeflow.plans import forecast as forecast_plan
+    from gaugeflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    hourly = hourly_training_set(spark, base_dir).checkpoint(eager=True)
+    folds = forecast_plan.shared_cutoff_folds(hourly)
+    return forecast_plan.leaderboard(hourly, folds, tz)

@@ -49,13 +49,19 @@ def summary_report(samples: DataFrame) -> DataFrame:
     """Nested summary records: the whole period and a map from the metric to its KPIs.
 
     There is one record per metric, so no record gathers every metric; the
-    union of the maps is the whole-dataset view.
+    union of the maps is the whole-dataset view. The period is one global
+    aggregate row, fetched once and attached as a literal.
     """
-    period = rollups.period_summary(samples)
+    period = rollups.period_summary(samples).first()
     kpis = rollups.metric_summary(samples)
     fields = [c for c in kpis.columns if c != "metric"]
-    return kpis.crossJoin(F.broadcast(period)).select(
-        F.struct("start", "end", "total_points", "duration_hours").alias("period"),
+    return kpis.select(
+        F.struct(
+            F.lit(period["start"]).cast("timestamp").alias("start"),
+            F.lit(period["end"]).cast("timestamp").alias("end"),
+            F.lit(period["total_points"]).cast("long").alias("total_points"),
+            F.lit(period["duration_hours"]).cast("double").alias("duration_hours"),
+        ).alias("period"),
         F.create_map(F.col("metric"), F.struct(*fields)).alias("metrics"),
     )
 
