@@ -613,8 +613,16 @@ def walk_forward_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _hourly_and_folds(spark: SparkSession, base_dir: str):
-    hourly = hourly_training_set(spark, base_dir)
-    return hourly, training.walk_forward_folds(hourly)
+    """The hourly set and its folds, checkpointed once for the many branches that use them.
+
+    Both are small (one row per metric and hour), and a reliable checkpoint in
+    the shared folder keeps every later fit and join from re-deriving them.
+    """
+    from gaugeflow.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    hourly = hourly_training_set(spark, base_dir).checkpoint(eager=True)
+    return hourly, training.walk_forward_folds(hourly).checkpoint(eager=True)
 
 
 def baseline_fit(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -52,7 +52,21 @@ def parse_label(label: Column) -> Column:
     )
 
 
+def spread_files(export_files: DataFrame) -> DataFrame:
+    """Spread export files over the cluster's cores when the scan yields too few tasks.
+
+    Parsing costs far more per byte than moving the text, so a table stored in
+    a few large row groups is redistributed round-robin; a table that already
+    scans into enough partitions is left as it is (no shuffle).
+    """
+    cores = export_files.sparkSession.sparkContext.defaultParallelism
+    if export_files.rdd.getNumPartitions() < cores:
+        return export_files.repartition(cores)
+    return export_files
+
+
 def _files(export_files: DataFrame) -> DataFrame:
+    export_files = spread_files(export_files)
     text = F.regexp_replace("content", "^\ufeff", "")
     lines = F.split(text, "\r?\n")
     header = fields_of(F.element_at(lines, 1))
