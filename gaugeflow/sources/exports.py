@@ -104,6 +104,13 @@ def export_cells(export_files: DataFrame) -> DataFrame:
     ``line_no`` numbers the data lines of a file from 1 (blank lines are not
     data lines); ``field_no`` is the cell's 1-based position in the header.
     Cells under labels that are not dates, and blank or junk cells, give no row.
+
+    Each header is parsed once per file and each line split once, in
+    projections below the explodes. The explodes are the ``_outer`` forms so
+    that the optimizer infers no "array not empty" filter: such a filter would
+    be pushed below those projections with the parsing inlined into it,
+    re-parsing a line once per cell. Empty arrays give one null row each,
+    dropped right after.
     """
     files = _files(export_files).where(_failure_reason().isNull())
     labels = F.filter(
@@ -119,29 +126,46 @@ def export_cells(export_files: DataFrame) -> DataFrame:
         F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(0))),
         lambda ln: ~ln.rlike(r"^\s*$"),
     )
-    lines = files.select(
-        "file_name",
-        "_metric_pos",
-        labels.alias("_labels"),
-        F.posexplode(data_lines).alias("_pos", "_line"),
-    ).where(F.size("_labels") > 0)
-    cells = lines.select(
+    parsed = files.select(
+        "file_name", "_metric_pos", labels.alias("_labels"), data_lines.alias("_data")
+    )
+    lines = parsed.select(
+        "file_name", "_metric_pos", "_labels", F.posexplode_outer("_data").alias("_pos", "_line")
+    ).where(F.col("_line").isNotNull())
+    split = lines.select(
         "file_name",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
+        "_labels",
         "_metric_pos",
         fields_of(F.col("_line")).alias("_cells"),
-        F.explode("_labels").alias("_label"),
     )
-    return (
-        cells.select(
-            "file_name",
-            "line_no",
-            F.col("_label.field_no").alias("field_no"),
-            F.get(F.col("_cells"), F.col("_metric_pos") - 1).alias("metric"),
-            F.col("_label.ts").alias("timestamp"),
-            parse_decimal(F.get(F.col("_cells"), F.col("_label.field_no") - 1)).alias("value"),
-        )
-        .where(F.col("value").isNotNull())
+    typed = split.select(
+        "file_name",
+        "line_no",
+        F.get(F.col("_cells"), F.col("_metric_pos") - 1).alias("metric"),
+        F.filter(
+            F.transform(
+                F.col("_labels"),
+                lambda lab: F.named_struct(
+                    F.lit("field_no"),
+                    lab["field_no"],
+                    F.lit("ts"),
+                    lab["ts"],
+                    F.lit("value"),
+                    parse_decimal(F.get(F.col("_cells"), lab["field_no"] - 1)),
+                ),
+            ),
+            lambda c: c["value"].isNotNull(),
+        ).alias("_values"),
+    )
+    cells = typed.select("file_name", "line_no", "metric", F.explode_outer("_values").alias("_c"))
+    return cells.where(F.col("_c").isNotNull()).select(
+        "file_name",
+        "line_no",
+        F.col("_c.field_no").alias("field_no"),
+        "metric",
+        F.col("_c.ts").alias("timestamp"),
+        F.col("_c.value").alias("value"),
     )
 
 
