@@ -174,12 +174,12 @@ def test_exclusion_window_removes_two_hours(spark):
 
 
 def test_identical_days_give_zero_baseline_error(spark):
-    start = dt.datetime(2026, 1, 1, 5)
+    start = dt.datetime(2026, 1, 1, 5)  # local midnight (UTC-5)
     rows = [
         ("m", start + dt.timedelta(days=d, hours=h), float(h))
         for d in range(11)
         for h in range(24)
-        if not 1 <= (h - 5) % 24 <= 5
+        if not 1 <= h <= 5
     ]
     flow = spark.createDataFrame(rows, "metric string, timestamp timestamp, net_flow double")
     hourly = training.hourly_training_set(flow, None)
