@@ -2,9 +2,9 @@
 
 Each job takes a session and the folder holding the input Parquet tables
 (``gauge_series``, ``datapoints``, ``export_files``, ``outlier_windows``,
-``events``) and returns a lazy DataFrame. Jobs that the ingest contract says
-must persist a table write it below the session's store folder (see
-:mod:`gaugeflow.session`), and later jobs read the stored copy.
+``events``) and returns a lazy DataFrame. Ingest jobs persist their tables
+below the session's store folder (see :mod:`gaugeflow.session`), and later
+jobs read the stored copy.
 """
 
 from __future__ import annotations
@@ -142,6 +142,14 @@ def anomaly_digest(
     return anomalies.anomaly_digest(robust_zscore(spark, base_dir, threshold, tz), top_n, hour, dow)
 
 
+def anomaly_days(
+    spark: SparkSession, base_dir: str, threshold: float = 6.0, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Per metric and local date: scored samples, anomalies by type and the strongest score."""
+    scored = anomalies.robust_zscore(calendar_flow(spark, base_dir, tz), threshold)
+    return anomalies.anomaly_days(with_local_calendar(scored.drop("hour", "dow_num"), tz))
+
+
 def events_as_readings(events: DataFrame) -> DataFrame:
     """Treat each event type of the shared events table as a gauge.
 
@@ -194,6 +202,11 @@ def hourly_pattern(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) ->
     return profiles.hourly_pattern(calendar_flow(spark, base_dir, tz))
 
 
+def hourly_pattern_by_daytype(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Average net flow per local hour, for weekdays and weekends separately."""
+    return profiles.hourly_pattern_by_daytype(calendar_flow(spark, base_dir, tz))
+
+
 def weekday_pattern(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Average net flow per local weekday with data."""
     return profiles.weekday_pattern(calendar_flow(spark, base_dir, tz))

@@ -237,7 +237,7 @@ def _calendar_flow_sql() -> str:
     return CALENDAR_FLOW_SQL
 
 
-# Reference SQL (DuckDB) for the default scoring and the default top list.
+# DuckDB SQL for the default scoring and the default top list; the tests compare the jobs with it.
 ROBUST_ZSCORE_SQL = _scored_sql(_calendar_flow_sql())
 TOP_ANOMALIES_SQL = _top_sql(ROBUST_ZSCORE_SQL, 15)
 
@@ -283,3 +283,30 @@ FROM l WHERE ds <= 7200
 """
 
 EVENTS_ANOMALY_ENTRY_SQL = _top_sql(_scored_sql(_EVENT_FLOW_SQL), 15)
+
+
+def anomaly_days(scored: DataFrame) -> DataFrame:
+    """Per metric and local date: samples scored, anomalies by type, strongest score.
+
+    Shows whether unusual moments cluster on particular days (an outage, a
+    replay) or spread evenly; one grouped aggregate over the scored samples.
+    """
+    z = F.col("z_robust")
+    return scored.groupBy("metric", "date").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("is_anomaly")).alias("n_anomalies"),
+        F.count_if(F.col("is_anomaly") & (z >= 0)).alias("n_growth_spikes"),
+        F.count_if(F.col("is_anomaly") & (z < 0)).alias("n_attrition_spikes"),
+        F.max(F.abs(z)).alias("max_abs_z"),
+    )
+
+
+ANOMALY_DAYS_SQL = f"""
+WITH z AS ({ROBUST_ZSCORE_SQL})
+SELECT metric, CAST(timestamp - INTERVAL 5 HOUR AS DATE) AS date, count(*) AS n_scored,
+       count(*) FILTER (WHERE is_anomaly) AS n_anomalies,
+       count(*) FILTER (WHERE is_anomaly AND z_robust >= 0) AS n_growth_spikes,
+       count(*) FILTER (WHERE is_anomaly AND z_robust < 0) AS n_attrition_spikes,
+       max(abs(z_robust)) AS max_abs_z
+FROM z GROUP BY 1, 2
+"""

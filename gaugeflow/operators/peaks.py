@@ -101,7 +101,7 @@ def extreme_events(flow: DataFrame, direction: str, top_n: int = 5) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB) for the default peak list.
+# DuckDB SQL for the default peak list; the tests compare the jobs with it.
 TOP_PEAKS_SQL = "WITH f AS (" + CALENDAR_FLOW_SQL + ")\n" + """
 , p AS (
   SELECT metric, 'growth' AS side,

@@ -275,7 +275,7 @@ def rank_by_dimension(flow: DataFrame, dimension: str, score: str, top_n: int) -
     )
 
 
-# Reference SQL (DuckDB) for the default parameters used in the tests.
+# DuckDB SQL for the jobs' default parameters; the tests compare the jobs with it.
 _F = "WITH f AS (" + CALENDAR_FLOW_SQL + ")\n"
 
 DESCRIBE_DATASET_SQL = _F + """

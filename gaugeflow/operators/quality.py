@@ -125,7 +125,7 @@ def catalog_reconcile(gauge_series: DataFrame, datapoints: DataFrame, samples: D
     )
 
 
-# Reference SQL (DuckDB).
+# DuckDB SQL stating the same results; the tests compare the jobs with it.
 DATAPOINT_QUARANTINE_SQL = """
 WITH r AS (
   SELECT point_id, metric, ts_ms, value, received_at,

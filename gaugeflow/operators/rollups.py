@@ -180,7 +180,7 @@ def metric_summary(samples: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the sample table of the push feed.
+# DuckDB SQL over the sample table of the push feed; the tests compare the jobs with it.
 _S = "WITH s AS (" + DATAPOINT_SAMPLES_SQL + ")\n"
 
 

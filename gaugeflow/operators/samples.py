@@ -223,8 +223,8 @@ def valid_flow(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("net_flow").isNotNull())
 
 
-# Reference SQL (DuckDB) for the sample table of the push feed, used by the
-# tests as an independent statement of the same rules. Instants are naive UTC.
+# DuckDB SQL for the sample table of the push feed, an independent statement of
+# the same rules that the tests compare the jobs with. Instants are naive UTC.
 DATAPOINT_SAMPLES_SQL = """
 WITH iv AS (
   SELECT metric, max(expected_interval_s) AS interval_s FROM gauge_series GROUP BY metric

@@ -545,12 +545,12 @@ def forecast_recursive_ridge(
     )
 
 
-# Reference SQL (DuckDB) for the exactly specified training steps.
+# DuckDB SQL for the exactly specified training steps; the tests compare the jobs with it.
 def _sql_with(**ctes: str) -> str:
     return "WITH " + ",\n".join(f"{name} AS ({body})" for name, body in ctes.items()) + "\n"
 
 
-def _reference_ctes() -> dict[str, str]:
+def _sql_ctes() -> dict[str, str]:
     from gaugeflow.operators.samples import CALENDAR_FLOW_SQL
 
     return {
@@ -586,7 +586,7 @@ def _reference_ctes() -> dict[str, str]:
     }
 
 
-_C = _reference_ctes()
+_C = _sql_ctes()
 
 HOURLY_TRAINING_SET_SQL = _sql_with(**{k: _C[k] for k in ("f", "h0", "w", "x", "h")}) + "SELECT * FROM h"
 

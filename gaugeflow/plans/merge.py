@@ -167,7 +167,7 @@ def merge_readings(
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged sample table with its contract columns."""
+    """The merged sample table with the sample columns."""
     return _stored_rows(spark, table_path).select(*SAMPLE_COLUMNS)
 
 

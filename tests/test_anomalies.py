@@ -4,7 +4,7 @@ from gaugeflow.operators import anomalies, samples
 from oracle import assert_same, duck
 
 
-def test_samples_match_reference_sql(spark, sf_small):
+def test_samples_match_duckdb_sql(spark, sf_small):
     expected = duck(sf_small, samples.DATAPOINT_SAMPLES_SQL)
     assert_same(jobs.datapoint_samples(spark, sf_small), expected, ["metric", "timestamp"])
 

@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, sf_small, name, sql, keys):
+def test_report_matches_duckdb_sql(spark, sf_small, name, sql, keys):
     assert_same(getattr(jobs, name)(spark, sf_small), duck(sf_small, sql), keys)
 
 
@@ -74,3 +74,14 @@ def test_records_keep_nulls_and_fractions(spark):
     first = got[dt.datetime(2026, 2, 9, 19, 15, 20, 123000)]
     assert first == {"metric": "m", "timestamp": "2026-02-09T14:15:20.123000-05:00", "value": None}
     assert got[dt.datetime(2026, 2, 9, 5, 0)]["timestamp"] == "2026-02-09T00:00:00-05:00"
+
+
+def test_added_profiles_match_duckdb_sql(spark, sf_small):
+    from gaugeflow.operators import anomalies
+
+    assert_same(jobs.anomaly_days(spark, sf_small), duck(sf_small, anomalies.ANOMALY_DAYS_SQL), ["metric", "date"])
+    assert_same(
+        jobs.hourly_pattern_by_daytype(spark, sf_small),
+        duck(sf_small, profiles.HOURLY_PATTERN_BY_DAYTYPE_SQL),
+        ["metric", "day_type", "hour"],
+    )

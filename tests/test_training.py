@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_training_step_matches_reference_sql(spark, sf_small, name, sql, keys):
+def test_training_step_matches_duckdb_sql(spark, sf_small, name, sql, keys):
     assert_same(getattr(jobs, name)(spark, sf_small), duck(sf_small, sql), keys)
 
 
