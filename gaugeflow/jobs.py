@@ -661,28 +661,12 @@ def ridge_backtest(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) ->
     return training.ridge_backtest(hourly, folds, tz)
 
 
-def _exact_fold_scores(spark: SparkSession, base_dir: str, tz: str) -> DataFrame:
-    base = fold_metrics_baseline(spark, base_dir, tz).select(
-        "metric", F.lit("baseline").alias("model"), "fold", "mae", "rmse", "r2"
-    )
-    ridge = (
-        ridge_backtest(spark, base_dir, tz)
-        .select(
-            "metric",
-            F.lit("ridge").alias("model"),
-            "fold",
-            F.col("fold_mae").alias("mae"),
-            F.col("fold_rmse").alias("rmse"),
-            F.col("fold_r2").alias("r2"),
-        )
-        .distinct()
-    )
-    return base.unionByName(ridge)
-
-
 def exact_leaderboard(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Leaderboard of the exactly reproducible candidates: baseline and ridge."""
-    return training.leaderboard(_exact_fold_scores(spark, base_dir, tz))
+    from gaugeflow.plans import forecast as forecast_plan
+
+    hourly, folds = _hourly_and_folds(spark, base_dir)
+    return forecast_plan.leaderboard(hourly, folds, tz, candidates=("baseline", "ridge"))
 
 
 def model_quality_grade(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -746,7 +730,7 @@ def forecast_horizon(spark: SparkSession, base_dir: str, hours_ahead: int = 24)
 def forecast_recursive_ridge(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """48-hour recursive ridge forecast with its in-sample band."""
     hourly, folds = _hourly_and_folds(spark, base_dir)
-    coefs = training.ridge_final(hourly, folds, tz)
+    coefs = training.ridge_final(hourly, folds, tz).checkpoint(eager=True)
     band = training.ridge_residual_spread(hourly, folds, coefs, tz)
     return training.forecast_recursive_ridge(hourly, folds, coefs, band, tz)
 

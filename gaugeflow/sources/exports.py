@@ -198,3 +198,60 @@ def overlap_conflicts(cells: DataFrame) -> DataFrame:
             F.col("_kept.file_name").alias("kept_file"),
         )
     )
+
+
+def _zero_length_files(spark, folder: str, pattern: str) -> list[tuple]:
+    """Name, modification time and empty text of each zero-byte matching file.
+
+    File scans produce no split, hence no row, for a zero-byte file, so these
+    come from the folder listing (file metadata only) instead.
+    """
+    import datetime as dt
+    import fnmatch
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isFile() and status.getLen() == 0 and fnmatch.fnmatchcase(name, pattern):
+            stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            out.append((name, stamp, ""))
+    return out
+
+
+def read_export_folder(spark, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Export files of a folder as ``file_name, uploaded_at, content`` rows.
+
+    Each file is read whole (the ``binaryFile`` source), keeping its own
+    header; zero-byte files are added from the listing so that they are
+    reported as failures;
+    ``uploaded_at`` is the file's modification time. File names come from the
+    file metadata, which percent-encodes them: ``+`` is protected before
+    decoding so it is not turned into a space. An empty folder is an error,
+    since an ingest of nothing is almost always a wrong path.
+    """
+    raw = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .load(folder)
+        .select(
+            F.col("_metadata.file_name").alias("_name"),
+            F.col("modificationTime").alias("uploaded_at"),
+            F.decode(F.col("content"), "UTF-8").alias("content"),
+        )
+    )
+    files = raw.select(
+        F.url_decode(F.replace(F.col("_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "uploaded_at",
+        "content",
+    )
+    empty = _zero_length_files(spark, folder, pattern)
+    if empty:
+        files = files.unionByName(spark.createDataFrame(empty, "file_name string, uploaded_at timestamp, content string"))
+    if files.isEmpty():
+        raise ValueError(f"no export files matching {pattern!r} in {folder}")
+    return files

@@ -127,3 +127,23 @@ def test_failures_and_empty_folder(spark):
 
     with pytest.raises(ValueError):
         ingest_exports(spark, files.where(F.lit(False)), None, "/nonexistent-never-written")
+
+
+def test_folder_of_files_reads_like_the_table(spark, sf_small, tmp_path):
+    """Files written byte for byte from the table parse to the same cells."""
+    rows = duckdb.sql(
+        f"SELECT file_name, content FROM read_parquet('{table_location(sf_small, 'export_files')}')"
+    ).fetchall()
+    for name, content in rows:
+        (tmp_path / name).write_bytes(content.encode("utf-8"))
+    (tmp_path / "notes.txt").write_text("not an export")
+    folder = exports.read_export_folder(spark, str(tmp_path))
+    assert sorted(r.file_name for r in folder.select("file_name").collect()) == sorted(n for n, _ in rows)
+    from_folder = sorted(tuple(r) for r in exports.export_cells(folder).collect())
+    from_table = sorted(tuple(r) for r in jobs.export_cells(spark, sf_small).collect())
+    assert from_folder == from_table
+
+
+def test_empty_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception):
+        exports.read_export_folder(spark, str(tmp_path))
