@@ -436,18 +436,25 @@ def metric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_instant(value):
-    """An inclusive bound: ``None``, a datetime, or ISO text (naive text is UTC)."""
+    """An inclusive bound as an aware UTC datetime (``None`` stays ``None``).
+
+    Accepts a datetime, a date (midnight UTC) or ISO text; text or datetimes
+    without a zone are UTC. Aware values keep Spark literals independent of
+    the local clock of the process building the query.
+    """
     import datetime as _dt
 
-    if value is None or isinstance(value, _dt.datetime):
-        return value
-    if isinstance(value, _dt.date):
-        return _dt.datetime(value.year, value.month, value.day)
-    text = str(value).strip()
-    parsed = _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-    if parsed.tzinfo is not None:
-        parsed = parsed.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-    return parsed
+    if value is None:
+        return None
+    if isinstance(value, _dt.datetime):
+        parsed = value
+    elif isinstance(value, _dt.date):
+        parsed = _dt.datetime(value.year, value.month, value.day)
+    else:
+        parsed = _dt.datetime.fromisoformat(str(value).strip().replace("Z", "+00:00"))
+    if parsed.tzinfo is None:
+        return parsed.replace(tzinfo=_dt.timezone.utc)
+    return parsed.astimezone(_dt.timezone.utc)
 
 
 def time_range_samples(
