@@ -7,7 +7,7 @@ cadence, and how the metric catalog lines up with what the feed delivers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import DEFAULT_TZ, local_date
@@ -23,33 +23,48 @@ def datapoint_quarantine(datapoints: DataFrame) -> DataFrame:
     The kept reading of a ``(metric, ts_ms)`` key is the earliest received,
     then the smallest ``point_id``, among rows with a finite value. Every other
     row of the key is a ``duplicate`` (same value as the kept one) or a
-    ``conflict``. Byte-identical copies of the kept row are duplicates too.
-    The ranking window is partitioned by the reading key, which spreads a hot
-    metric over all of its instants.
+    ``conflict``. Byte-identical copies of the kept row are duplicates too:
+    exactly one copy of each kept row is left out.
+
+    Both steps are grouped aggregates whose partial step collapses copies
+    before the shuffle: identical rows are counted once per task, and the kept
+    reading of each key is a ``min_by``. Labelled rows are then expanded back
+    to their copy counts, so no group of copies is ever gathered in one task.
     """
     usable = F.col("ts_ms").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value")
-    rows = datapoints.select(
-        "point_id", "metric", "ts_ms", "value", "received_at", usable.alias("_usable")
+    copies = datapoints.groupBy("point_id", "metric", "ts_ms", "value", "received_at").agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    w = Window.partitionBy("metric", "ts_ms").orderBy(
-        F.col("_usable").desc(), F.col("received_at"), F.col("point_id")
+    kept = (
+        datapoints.where(usable)
+        .groupBy("metric", "ts_ms")
+        .agg(F.min_by(F.struct("value", "received_at", "point_id"), F.struct("received_at", "point_id")).alias("_k"))
     )
-    ranked = rows.withColumns(
-        {"_rn": F.row_number().over(w), "_kept_value": F.first("value").over(w)}
+    labelled = copies.join(kept, ["metric", "ts_ms"], "left").withColumn("_usable", usable)
+    is_kept = (
+        F.col("_usable")
+        & (F.col("received_at") == F.col("_k.received_at"))
+        & (F.col("point_id") == F.col("_k.point_id"))
     )
     reason = (
         F.when(F.col("ts_ms").isNull(), "no_timestamp")
         .when(~F.col("_usable"), "no_value")
-        .when(F.col("value") == F.col("_kept_value"), "duplicate")
+        .when(F.col("value") == F.col("_k.value"), "duplicate")
         .otherwise("conflict")
     )
-    return ranked.where(~F.col("_usable") | (F.col("_rn") > 1)).select(
-        "point_id",
-        "metric",
-        "ts_ms",
-        clean_double("value").alias("value"),
-        "received_at",
-        reason.alias("reason"),
+    n_out = F.when(is_kept, F.col("_n") - 1).otherwise(F.col("_n")).cast("int")
+    return (
+        labelled.where(n_out > 0)
+        .select(
+            "point_id",
+            "metric",
+            "ts_ms",
+            clean_double("value").alias("value"),
+            "received_at",
+            reason.alias("reason"),
+            F.explode(F.array_repeat(F.lit(0), n_out)).alias("_copy"),
+        )
+        .drop("_copy")
     )
 
 

@@ -12,12 +12,14 @@ previous sample of the same metric:
 A step longer than twice the metric's expected interval is a gap: the delta and
 rate are nulled, ``delta_seconds`` stays.
 
-Scale: the series window is partitioned by metric *and local date*, so a
-metric with a long or dense history spreads over many tasks, and each task
-holds whole date partitions of the stored table. Each date's first sample takes
-its predecessor from a small per-(metric, date) table of last samples, lagged
-over dates and joined back. Dedup happens in the same sorted window, so raw
-readings are shuffled once.
+Scale: dedup is a grouped ``min_by`` per ``(metric, timestamp)``, whose
+partial aggregate collapses repeated deliveries before the shuffle, however
+many copies one key has. The series window then runs on the deduplicated
+samples, partitioned by metric *and local date*, so a metric with a long or
+dense history spreads over many tasks and each task holds whole date
+partitions of the stored table. Each date's first sample takes its predecessor
+from a small per-(metric, date) table of last samples, lagged over dates and
+joined back.
 """
 
 from __future__ import annotations
@@ -91,15 +93,13 @@ def derive_samples(
     struct of the winning reading's ``order_by`` values.
     """
     day = "local_date"
-    keyed = readings.select(
-        "metric", "timestamp", "value", *order_by, local_date("timestamp", tz).alias(day)
-    )
-    w = Window.partitionBy("metric", day).orderBy("timestamp", *order_by)
-    kept = (
-        keyed.withColumn("_prev_key", F.lag("timestamp").over(w))
-        .where(F.col("_prev_key").isNull() | (F.col("_prev_key") != F.col("timestamp")))
-        .select("metric", day, "timestamp", "value", F.struct(*order_by).alias("origin"))
-    )
+    order = F.struct(*order_by)
+    # Copies of a reading collapse in the map-side partial aggregate, so even a
+    # group of copies holding a large share of all rows reaches the shuffle as
+    # one partial row per task.
+    kept = readings.groupBy("metric", "timestamp").agg(
+        F.min_by("value", order).alias("value"), F.min(order).alias("origin")
+    ).withColumn(day, local_date("timestamp", tz))
     w_kept = Window.partitionBy("metric", day).orderBy("timestamp")
     within = kept.withColumns(
         {"_prev_ts": F.lag("timestamp").over(w_kept), "_prev_value": F.lag("value").over(w_kept)}
