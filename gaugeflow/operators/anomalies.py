@@ -7,8 +7,11 @@ whole history. A sample's robust z-score is
 
 The statistics table has at most 24 rows per metric, so joining it back is a
 small-side join that adaptive execution broadcasts when it is small enough.
-Exact medians hold a group's distinct values in one task; ``approx=True``
-switches to ``percentile_approx`` for groups too large for that.
+Exact medians merge, per group, a map from each distinct value to its count
+(built partially on every task before the shuffle), so their memory follows
+the number of distinct values, not of rows; rates of whole-number deltas over
+steps near the cadence have few. ``approx=True`` switches to
+``percentile_approx`` for value domains too wide for that.
 """
 
 from __future__ import annotations
@@ -72,12 +75,13 @@ def hour_profile(
         _median(F.col("net_flow"), approx, accuracy).alias("hour_median")
     )
     deviations = flow.select("metric", "hour", "net_flow").join(medians, ["metric", "hour"])
-    mads = deviations.groupBy("metric", "hour").agg(
+    # The median is constant within a group, so grouping by it as well carries
+    # it through without a second aggregate or join.
+    return deviations.groupBy("metric", "hour", "hour_median").agg(
         _median(F.abs(F.col("net_flow") - F.col("hour_median")), approx, accuracy).alias(
             "hour_mad"
         )
     )
-    return medians.join(mads, ["metric", "hour"])
 
 
 def score_against(flow: DataFrame, profile: DataFrame, threshold: float) -> DataFrame:
