@@ -31,6 +31,22 @@ from gaugeflow.plans.store import read_samples, write_samples
 from gaugeflow.sources.exports import EXPORT_ORDER, export_cells, ingest_failures
 
 
+# Declared schema of the summary report, so the metric map reads back as a map.
+SUMMARY_SCHEMA = (
+    "period STRUCT<start: TIMESTAMP, `end`: TIMESTAMP, total_points: BIGINT, duration_hours: DOUBLE>, "
+    "metrics MAP<STRING, STRUCT<value_first: DOUBLE, value_last: DOUBLE, value_max: DOUBLE, "
+    "value_min: DOUBLE, value_mean: DOUBLE, value_max_at: TIMESTAMP, avg_net_flow: DOUBLE, "
+    "avg_growth_when_positive: DOUBLE, avg_attrition_when_negative: DOUBLE, n_samples_growing: BIGINT, "
+    "n_samples_shrinking: BIGINT, n_samples_total: BIGINT, max_net_growth_per_sec: DOUBLE, "
+    "max_net_attrition_per_sec: DOUBLE, peak_growth_at: TIMESTAMP, peak_attrition_at: TIMESTAMP>>"
+)
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written summary report with its declared schema."""
+    return spark.read.schema(SUMMARY_SCHEMA).json(path)
+
+
 def export_samples(
     export_files: DataFrame, gauge_series: DataFrame | None, tz: str = DEFAULT_TZ
 ) -> DataFrame:

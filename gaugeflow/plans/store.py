@@ -99,3 +99,40 @@ def with_partition_bounds(
     if end is not None:
         samples = samples.where(F.col(PARTITION_COLUMN) <= local_date(F.lit(end), tz))
     return samples
+
+
+def load_outputs(spark: SparkSession, ingest_dir: str, forecast_dir: str | None = None) -> dict[str, DataFrame]:
+    """Open the written outputs of an ingest run and, optionally, a training run.
+
+    Returns lazy DataFrames for whatever exists: ``samples``, ``rollup_minute``,
+    ``rollup_hour``, ``summary_report``, ``ingest_failures``, and from the
+    training run ``report``, ``leaderboard`` and ``forecast``. The forecast is
+    only opened when its report exists too, so a half-written training run is
+    not served.
+    """
+    from gaugeflow.plans.forecast import read_report
+    from gaugeflow.plans.ingest import read_summary
+
+    def exists(path: str) -> bool:
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(jpath)
+
+    out: dict[str, DataFrame] = {}
+    samples_path = os.path.join(ingest_dir, "samples")
+    if exists(samples_path):
+        out["samples"] = read_samples(spark, samples_path)
+    for name in ("rollup_minute", "rollup_hour", "ingest_failures"):
+        path = os.path.join(ingest_dir, name)
+        if exists(path):
+            out[name] = spark.read.parquet(path)
+    summary = os.path.join(ingest_dir, "summary_report")
+    if exists(summary):
+        out["summary_report"] = read_summary(spark, summary)
+    if forecast_dir is not None and exists(os.path.join(forecast_dir, "report")):
+        out["report"] = read_report(spark, os.path.join(forecast_dir, "report"))
+        for name in ("leaderboard", "forecast"):
+            path = os.path.join(forecast_dir, name)
+            if exists(path):
+                out[name] = spark.read.parquet(path)
+    return out

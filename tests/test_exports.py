@@ -147,3 +147,22 @@ def test_folder_of_files_reads_like_the_table(spark, sf_small, tmp_path):
 def test_empty_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         exports.read_export_folder(spark, str(tmp_path))
+
+
+def test_ingest_outputs_load_back(spark, sf_tiny, tmp_path):
+    from gaugeflow.plans.ingest import ingest_datapoints
+    from gaugeflow.plans.store import load_outputs
+    from gaugeflow.sources.tables import read_table
+
+    out = str(tmp_path / "ingest")
+    ingest_datapoints(
+        spark, read_table(spark, sf_tiny, "datapoints"), read_table(spark, sf_tiny, "gauge_series"), out, reports=True
+    )
+    tables = load_outputs(spark, out, forecast_dir=str(tmp_path / "no-training-run"))
+    assert {"samples", "rollup_minute", "rollup_hour", "summary_report"} <= set(tables)
+    assert "forecast" not in tables
+    assert tables["samples"].count() == jobs.datapoint_samples(spark, sf_tiny).count()
+    record = tables["summary_report"].first()
+    assert record.period.total_points == tables["samples"].count()
+    assert len(record.metrics) == 1
+    assert tables["summary_report"].count() == tables["samples"].select("metric").distinct().count()
