@@ -41,7 +41,7 @@ def build_datapoint_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _write_datapoint_samples(spark: SparkSession, base_dir: str, path: str) -> str:
-    return store.write_samples(build_datapoint_samples(spark, base_dir), path, mode="overwrite")
+    return store.write_samples(build_datapoint_samples(spark, base_dir), path, mode="errorifexists")
 
 
 def samples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,11 +56,12 @@ def datapoint_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Drops readings without an instant or a finite value, keeps the
     earliest-received reading per ``(metric, timestamp)``, derives the
-    gap-aware rate of change and writes the table partitioned by local date,
-    replacing this session's previous copy so a rerun gives the same table.
+    gap-aware rate of change and writes the table partitioned by local date.
+    Each run writes a new version folder that the session then serves, so a
+    rerun after a stop gives the same table and no reader loses its files.
     """
     use_utc(spark)
-    path = store.session_table(spark, base_dir, SAMPLES)
+    path = store.new_version(spark, base_dir, SAMPLES)
     _write_datapoint_samples(spark, base_dir, path)
     store.remember(spark, base_dir, SAMPLES, path)
     return store.read_samples(spark, path).select(*sample_ops.SAMPLE_COLUMNS)
@@ -366,7 +367,7 @@ def _sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _write_rollup(spark: SparkSession, base_dir: str, unit: str, path: str) -> str:
-    rollups.rollup(_sample_rows(spark, base_dir), unit).write.mode("overwrite").parquet(path)
+    rollups.rollup(_sample_rows(spark, base_dir), unit).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -382,7 +383,7 @@ def rollup_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Writes the minute rollup table.
     """
-    path = store.session_table(spark, base_dir, "rollup_minute")
+    path = store.new_version(spark, base_dir, "rollup_minute")
     _write_rollup(spark, base_dir, "minute", path)
     store.remember(spark, base_dir, "rollup_minute", path)
     return spark.read.parquet(path)
@@ -390,7 +391,7 @@ def rollup_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rollup_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense per-hour rollup computed from samples; writes the hour rollup table."""
-    path = store.session_table(spark, base_dir, "rollup_hour")
+    path = store.new_version(spark, base_dir, "rollup_hour")
     _write_rollup(spark, base_dir, "hour", path)
     store.remember(spark, base_dir, "rollup_hour", path)
     return spark.read.parquet(path)
@@ -429,8 +430,8 @@ def period_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def metric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-metric KPI record; also writes the nested JSON summary report."""
     rows = _sample_rows(spark, base_dir)
-    ingest.summary_report(rows).write.mode("overwrite").json(
-        store.session_table(spark, base_dir, "summary_report")
+    ingest.summary_report(rows).write.mode("errorifexists").json(
+        store.new_version(spark, base_dir, "summary_report")
     )
     return rollups.metric_summary(rows)
 
@@ -486,8 +487,8 @@ def datapoint_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     use_utc(spark)
     rows = quality.datapoint_quarantine(read_table(spark, base_dir, "datapoints"))
-    path = store.session_table(spark, base_dir, "datapoint_quarantine")
-    rows.write.mode("overwrite").parquet(path)
+    path = store.new_version(spark, base_dir, "datapoint_quarantine")
+    rows.write.mode("errorifexists").parquet(path)
     store.remember(spark, base_dir, "datapoint_quarantine", path)
     return spark.read.parquet(path)
 
@@ -539,7 +540,7 @@ def _run_export_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> str:
         read_table(spark, base_dir, "export_files"),
         read_table(spark, base_dir, "gauge_series"),
         out_dir,
-        mode="overwrite",
+        mode="errorifexists",
     )
 
 
@@ -548,10 +549,10 @@ def export_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Writes the sample table (partitioned by local date), the minute and hour
     rollups, the summary report and the failure list below this session's
-    store folder, replacing the previous run's outputs.
+    store folder, as a new version that the session then serves.
     """
     use_utc(spark)
-    out_dir = store.session_table(spark, base_dir, EXPORTS)
+    out_dir = store.new_version(spark, base_dir, EXPORTS)
     path = _run_export_ingest(spark, base_dir, out_dir)
     store.remember(spark, base_dir, EXPORTS, path)
     return store.read_samples(spark, path).select(*sample_ops.SAMPLE_COLUMNS)
@@ -563,9 +564,7 @@ def stored_export_samples(spark: SparkSession, base_dir: str) -> DataFrame:
         spark,
         base_dir,
         EXPORTS,
-        lambda _path: _run_export_ingest(
-            spark, base_dir, store.session_table(spark, base_dir, EXPORTS)
-        ),
+        lambda path: _run_export_ingest(spark, base_dir, path),
     )
 
 
@@ -711,8 +710,8 @@ def forecast_baseline(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ)
     fit = training.baseline_fit(hourly, folds, tz)
     band = training.baseline_residual_spread(hourly, folds, fit, tz)
     forecast = training.forecast_baseline(hourly, folds, fit, band, tz)
-    path = store.session_table(spark, base_dir, "forecast")
-    forecast.write.mode("overwrite").parquet(path)
+    path = store.new_version(spark, base_dir, "forecast")
+    forecast.write.mode("errorifexists").parquet(path)
     store.remember(spark, base_dir, "forecast", path)
     return spark.read.parquet(path)
 
@@ -863,7 +862,7 @@ def _forecast_run(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> d
     hourly_all = training.hourly_flow(flow)
     excluded = training.excluded_hours(hourly_all, _windows(spark, base_dir))
     paths = forecast_plan.run_forecast_job(
-        spark, hourly_training_set(spark, base_dir), excluded, out_dir, tz, mode="overwrite"
+        spark, hourly_training_set(spark, base_dir), excluded, out_dir, tz, mode="errorifexists"
     )
     store.remember(spark, base_dir, "forecast_job", out_dir)
     return paths

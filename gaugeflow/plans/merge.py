@@ -20,7 +20,8 @@ Merging a batch of readings:
    after a checkpoint that cuts the lineage to the files being replaced.
 
 Nothing else is read or written, and the result equals a full rebuild over
-all readings. A merge is idempotent: replaying a batch changes no key, which
+all readings. Replacing the touched partitions of the given table is the
+purpose of a merge; no other path is ever removed. A merge is idempotent: replaying a batch changes no key, which
 is what makes a restarted stream safe.
 """
 

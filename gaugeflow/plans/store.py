@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,16 @@ def session_table(spark: SparkSession, base_dir: str, *names: str) -> str:
     return table_path(spark, source_key(base_dir), *names)
 
 
+def new_version(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A fresh folder for one run's copy of table ``name``.
+
+    Every run of a writing job gets its own version folder and the session is
+    then pointed at it, so DataFrames opened on an earlier version keep valid
+    files and no job ever deletes a table that someone may still be reading.
+    """
+    return session_table(spark, base_dir, name, "v-" + uuid.uuid4().hex[:10])
+
+
 def remember(spark: SparkSession, base_dir: str, name: str, path: str) -> None:
     with _LOCK:
         _WRITTEN[(spark.sparkContext.applicationId, os.path.abspath(base_dir), name)] = path
@@ -81,7 +92,7 @@ def stored(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
     use_utc(spark)
     path = recall(spark, base_dir, name)
     if path is None:
-        path = build(session_table(spark, base_dir, name))
+        path = build(new_version(spark, base_dir, name))
         remember(spark, base_dir, name, path)
     return read_samples(spark, path)
 
