@@ -7,31 +7,25 @@ whole history. A sample's robust z-score is
 
 The statistics table has at most 24 rows per metric, so joining it back is a
 small-side join that adaptive execution broadcasts when it is small enough.
-Exact medians merge, per group, a map from each distinct value to its count
-(built partially on every task before the shuffle), so their memory follows
-the number of distinct values, not of rows; rates of whole-number deltas over
-steps near the cadence have few. ``approx=True`` switches to
-``percentile_approx`` for value domains too wide for that.
+Exact medians come from :func:`gaugeflow.functions.quantiles.grouped_median`,
+which sorts small groups in place and narrows large ones with sketch brackets,
+so a hot metric never lands whole in one task. ``approx=True`` uses
+``percentile_approx`` instead (one pass, bounded error).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import day_name_short
+from gaugeflow.functions.quantiles import grouped_median
 
 MAD_SCALE = 1.4826
 DEFAULT_THRESHOLD = 6.0
 APPROX_ACCURACY = 10_000
 
 
-def _median(col: Column, approx: bool, accuracy: int) -> Column:
-    if approx:
-        return F.percentile_approx(col, 0.5, accuracy)
-    return F.median(col)
-
-
 def check_threshold(threshold: float) -> float:
     if threshold is None or not (1 <= float(threshold) <= 12):
         raise ValueError(f"threshold must be between 1 and 12, got {threshold!r}")
@@ -69,19 +63,29 @@ def hour_profile(
 ) -> DataFrame:
     """``metric, hour, hour_median, hour_mad`` over the whole history.
 
-    ``flow`` holds valid-flow samples with a local ``hour`` column.
+    ``flow`` holds valid-flow samples with a local ``hour`` column. Exact
+    medians use :func:`gaugeflow.functions.quantiles.grouped_median`, which
+    never gathers a large group in one task.
     """
-    medians = flow.groupBy("metric", "hour").agg(
-        _median(F.col("net_flow"), approx, accuracy).alias("hour_median")
-    )
-    deviations = flow.select("metric", "hour", "net_flow").join(medians, ["metric", "hour"])
-    # The median is constant within a group, so grouping by it as well carries
-    # it through without a second aggregate or join.
-    return deviations.groupBy("metric", "hour", "hour_median").agg(
-        _median(F.abs(F.col("net_flow") - F.col("hour_median")), approx, accuracy).alias(
-            "hour_mad"
+    keys = ["metric", "hour"]
+    if approx:
+        medians = flow.groupBy(*keys).agg(
+            F.percentile_approx("net_flow", 0.5, accuracy).alias("hour_median")
+        )
+        deviations = flow.select(*keys, "net_flow").join(medians, keys)
+        # The median is constant within a group, so grouping by it as well carries
+        # it through without a second aggregate or join.
+        return deviations.groupBy(*keys, "hour_median").agg(
+            F.percentile_approx(F.abs(F.col("net_flow") - F.col("hour_median")), 0.5, accuracy).alias(
+                "hour_mad"
+            )
         )
+    medians = grouped_median(flow, keys, "net_flow").withColumnRenamed("median", "hour_median")
+    deviations = flow.select(*keys, "net_flow").join(medians, keys).withColumn(
+        "_dev", F.abs(F.col("net_flow") - F.col("hour_median"))
     )
+    mads = grouped_median(deviations, keys, "_dev").withColumnRenamed("median", "hour_mad")
+    return medians.join(mads, keys)
 
 
 def score_against(flow: DataFrame, profile: DataFrame, threshold: float) -> DataFrame:

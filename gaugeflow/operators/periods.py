@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import day_name_long, hour_label, weekday_number
 from gaugeflow.functions.numeric import round_even, truncate_to_long
+from gaugeflow.functions.quantiles import grouped_median
 from gaugeflow.operators.anomalies import check_hour, check_top_n
 from gaugeflow.operators.samples import CALENDAR_FLOW_SQL, SAMPLE_COLUMNS
 
@@ -91,18 +92,19 @@ def describe_dataset(flow: DataFrame) -> DataFrame:
 def hour_stats(flow: DataFrame, hour: int) -> DataFrame:
     """Net-flow statistics of one local hour of day across the whole history."""
     hour = check_hour(hour, required=True)
+    rows = flow.where(F.col("hour") == F.lit(hour))
+    median = grouped_median(rows, ["metric"], "net_flow").withColumnRenamed("median", "net_flow_median")
     return (
-        flow.where(F.col("hour") == F.lit(hour))
-        .groupBy("metric")
+        rows.groupBy("metric")
         .agg(
             F.count(F.lit(1)).alias("n_observations"),
             F.avg("net_flow").alias("net_flow_mean"),
-            F.median("net_flow").alias("net_flow_median"),
             F.stddev_samp("net_flow").alias("net_flow_std"),
             F.max("net_flow").alias("net_flow_max"),
             F.min("net_flow").alias("net_flow_min"),
             F.avg("value").alias("value_mean"),
         )
+        .join(median, "metric")
         .select(
             "metric",
             F.lit(hour).cast("int").alias("hour"),
@@ -120,17 +122,18 @@ def hour_stats(flow: DataFrame, hour: int) -> DataFrame:
 def weekday_stats(flow: DataFrame, day: str) -> DataFrame:
     """Statistics of one local weekday over all its dates, warning when few dates exist."""
     dow = weekday_number(day)
+    rows = flow.where(F.col("dow_num") == F.lit(dow))
+    median = grouped_median(rows, ["metric"], "net_flow").withColumnRenamed("median", "net_flow_median")
     return (
-        flow.where(F.col("dow_num") == F.lit(dow))
-        .groupBy("metric")
+        rows.groupBy("metric")
         .agg(
             F.count(F.lit(1)).alias("n_observations"),
             F.count_distinct("date").alias("n_dates"),
             F.avg("net_flow").alias("net_flow_mean"),
-            F.median("net_flow").alias("net_flow_median"),
             F.max("value").alias("value_max"),
             F.avg("value").alias("value_mean"),
         )
+        .join(median, "metric")
         .select(
             "metric",
             F.lit(dow).cast("int").alias("dow_num"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import DEFAULT_TZ, local_date
 from gaugeflow.functions.numeric import clean_double
+from gaugeflow.functions.quantiles import grouped_median
 from gaugeflow.operators.samples import DATAPOINT_SAMPLES_SQL, DEFAULT_INTERVAL_S
 
 REASONS = ("no_timestamp", "no_value", "duplicate", "conflict")
@@ -124,9 +125,10 @@ def catalog_reconcile(gauge_series: DataFrame, datapoints: DataFrame, samples: D
         F.max("expected_interval_s").cast("int").alias("declared_interval_s")
     ).withColumn("_in_catalog", F.lit(True))
     feed = datapoints.groupBy("metric").agg(F.count(F.lit(1)).alias("raw_rows"))
-    steps = samples.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("n_samples"),
-        F.median("delta_seconds").alias("median_step_s"),
+    steps = samples.groupBy("metric").agg(F.count(F.lit(1)).alias("n_samples")).join(
+        grouped_median(samples, ["metric"], "delta_seconds").withColumnRenamed("median", "median_step_s"),
+        "metric",
+        "left",
     )
     joined = catalog.join(feed, "metric", "full_outer").join(steps, "metric", "left")
     return joined.select(

@@ -34,6 +34,7 @@ from gaugeflow.functions.calendar import (
     local_hour,
 )
 from gaugeflow.functions.numeric import round_even
+from gaugeflow.functions.quantiles import grouped_median
 
 LAG_ROWS = 24
 MIN_TRAIN = 72
@@ -196,8 +197,9 @@ def baseline_fit(hourly: DataFrame, folds: DataFrame, tz: str = DEFAULT_TZ) -> D
         "metric", "fold", "timestamp", "net_flow"
     )
     rows = train.unionByName(final_rows(hourly, folds).select("metric", "fold", "timestamp", "net_flow"))
-    return rows.groupBy("metric", "fold", local_hour("timestamp", tz).alias("hour")).agg(
-        F.median("net_flow").alias("hour_median")
+    rows = rows.withColumn("hour", local_hour("timestamp", tz))
+    return grouped_median(rows, ["metric", "fold", "hour"], "net_flow").withColumnRenamed(
+        "median", "hour_median"
     )
 
 
