@@ -5,8 +5,8 @@ single task. That is fine while groups are small, but a group holding a large
 share of all rows (one hot metric) would put all of its distinct values in one
 task. :func:`grouped_median` bounds that:
 
-* groups with at most ``max_exact`` values are sorted directly, as sorted
-  ``(value, count)`` pairs (at most ``max_exact`` per group);
+* groups with at most ``max_exact`` values use Spark's exact ``median``,
+  whose per-group state is then bounded by ``max_exact`` values;
 * for larger groups the middle rank is narrowed down by *brackets*: an
   approximate quantile sketch over the current bracket (bounded memory per
   group) gives two values that surely enclose the wanted rank, the values
@@ -143,18 +143,33 @@ def _select_ranks(values: DataFrame, keys: list[str], targets: DataFrame, max_ex
     raise RuntimeError("median selection did not converge")
 
 
+def largest_group(df: DataFrame, keys: list[str], value: str) -> int:
+    """Number of non-null ``value`` rows in the largest group of ``keys`` (0 if none)."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.max("_n")).first()[0] or 0
+
+
 def grouped_median(df: DataFrame, keys: list[str], value: str, max_exact: int = MAX_EXACT) -> DataFrame:
     """Exact median of ``value`` per group of ``keys``: ``keys..., median``.
 
-    Null values are ignored; groups without values are absent.
+    Null values are ignored; groups without values are absent. Groups with at
+    most ``max_exact`` values use Spark's exact ``median`` aggregate, whose
+    per-group state is then bounded by ``max_exact``; larger groups are found
+    by rank selection with brackets.
     """
-    checkpoint_dir(df.sparkSession)
     values = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    if largest_group(values, keys, "_x") <= max_exact:
+        return values.groupBy(*keys).agg(F.median("_x").alias("median"))
+    checkpoint_dir(df.sparkSession)
     counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    large = counts.where(F.col("_n") > max_exact)
+    small = values.join(counts.where(F.col("_n") <= max_exact).select(*keys), keys)
+    small_medians = small.groupBy(*keys).agg(F.median("_x").alias("median"))
     lower = F.floor((F.col("_n") - 1) / 2).cast("long")
     upper = F.floor(F.col("_n") / 2).cast("long")
-    targets = counts.select(*keys, "_n", F.explode(F.array_distinct(F.array(lower, upper))).alias("_r"))
-    chosen = _select_ranks(values, keys, targets, max_exact)
-    a = counts.select(*keys, lower.alias("_r")).join(chosen, [*keys, "_r"]).select(*keys, F.col("_v").alias("_a"))
-    b = counts.select(*keys, upper.alias("_r")).join(chosen, [*keys, "_r"]).select(*keys, F.col("_v").alias("_b"))
-    return a.join(b, keys).select(*keys, ((F.col("_a") + F.col("_b")) / F.lit(2.0)).alias("median"))
+    targets = large.select(*keys, "_n", F.explode(F.array_distinct(F.array(lower, upper))).alias("_r"))
+    chosen = _select_ranks(values.join(large.select(*keys), keys), keys, targets, max_exact)
+    a = large.select(*keys, lower.alias("_r")).join(chosen, [*keys, "_r"]).select(*keys, F.col("_v").alias("_a"))
+    b = large.select(*keys, upper.alias("_r")).join(chosen, [*keys, "_r"]).select(*keys, F.col("_v").alias("_b"))
+    large_medians = a.join(b, keys).select(*keys, ((F.col("_a") + F.col("_b")) / F.lit(2.0)).alias("median"))
+    return small_medians.unionByName(large_medians)

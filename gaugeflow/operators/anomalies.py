@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import day_name_short
-from gaugeflow.functions.quantiles import grouped_median
+from gaugeflow.functions.quantiles import MAX_EXACT, grouped_median, largest_group
 
 MAD_SCALE = 1.4826
 DEFAULT_THRESHOLD = 6.0
@@ -68,17 +68,17 @@ def hour_profile(
     never gathers a large group in one task.
     """
     keys = ["metric", "hour"]
-    if approx:
-        medians = flow.groupBy(*keys).agg(
-            F.percentile_approx("net_flow", 0.5, accuracy).alias("hour_median")
-        )
+    if approx or largest_group(flow, keys, "net_flow") <= MAX_EXACT:
+        # Sketch medians, or exact medians of groups small enough for one task.
+        def median(c):
+            return F.percentile_approx(c, 0.5, accuracy) if approx else F.median(c)
+
+        medians = flow.groupBy(*keys).agg(median(F.col("net_flow")).alias("hour_median"))
         deviations = flow.select(*keys, "net_flow").join(medians, keys)
         # The median is constant within a group, so grouping by it as well carries
         # it through without a second aggregate or join.
         return deviations.groupBy(*keys, "hour_median").agg(
-            F.percentile_approx(F.abs(F.col("net_flow") - F.col("hour_median")), 0.5, accuracy).alias(
-                "hour_mad"
-            )
+            median(F.abs(F.col("net_flow") - F.col("hour_median"))).alias("hour_mad")
         )
     medians = grouped_median(flow, keys, "net_flow").withColumnRenamed("median", "hour_median")
     deviations = flow.select(*keys, "net_flow").join(medians, keys).withColumn(
