@@ -1,4 +1,7 @@
-"""Hand-built edge cases for the rules that are easy to get subtly wrong."""
+"""Hand-built edge cases for the rules that are easy to get subtly wrong.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

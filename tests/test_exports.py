@@ -91,7 +91,10 @@ def label(hms: str, offset: str = "-0500") -> str:
 
 
 def test_hand_computed_fixture(spark):
-    """Two overlapping files of one metric, with junk cells and a stray header."""
+    """Two overlapping files of one metric, with junk cells and a stray header.
+
+    The files are made up for the test; their values follow a hand-computed table.
+    """
     first = ",".join([HEADER] + [label(t) for t in ("06:00:00", "06:00:10", "06:00:20", "06:00:30")])
     first += "\ndemo,m,,,100,120,110,x\n"
     second = ",".join(
@@ -110,7 +113,7 @@ def test_hand_computed_fixture(spark):
 
 
 def test_quoted_names_bom_and_offsets(spark):
-    """A quoted plot name with a comma, a byte-order mark and another offset."""
+    """A quoted plot name with a comma, a byte-order mark and another offset (made up for the test)."""
     text = "﻿" + ",".join([HEADER, label("06:00:00", "-0300"), label("06:00:10", "+0100"), "Total"])
     text += '\n"Venues, online",v,,,"1,5",2.5,7\n'
     cells = exports.export_cells(_files(spark, [("b.csv", text)])).orderBy("field_no").collect()
@@ -119,6 +122,7 @@ def test_quoted_names_bom_and_offsets(spark):
 
 
 def test_failures_and_empty_folder(spark):
+    # Deliberately broken files, made up for the test.
     files = _files(spark, [("e.csv", "  \n"), ("n.csv", "Plot name,x\n1,2"), ("h.csv", HEADER + "," + label("06:00:00"))])
     reasons = {r.file_name: r.reason for r in exports.ingest_failures(files).collect()}
     assert reasons == {"e.csv": "empty", "n.csv": "no_metric_column"}
