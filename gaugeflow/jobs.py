@@ -856,7 +856,9 @@ def _forecast_run(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> d
 
     found = store.recall(spark, base_dir, "forecast_job")
     if found is not None:
-        return {name: os.path.join(found, name) for name in ("forecast", "models", "report", "leaderboard")}
+        return {
+            name: os.path.join(found, name) for name in ("forecast", "models", "report", "leaderboard", "skipped")
+        }
     out_dir = _fresh_run(spark, base_dir, "forecast_job")
     flow = sample_ops.valid_flow(_sample_rows(spark, base_dir))
     hourly_all = training.hourly_flow(flow)
