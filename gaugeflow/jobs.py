@@ -817,12 +817,15 @@ def export_incremental_merge(
 
 
 def _tree_backtest(spark: SparkSession, base_dir: str, model: str, tz: str) -> DataFrame:
+    """A tree candidate's walk-forward backtest, run once per session and stored."""
     from gaugeflow.operators import models
-    from gaugeflow.session import checkpoint_dir
 
-    checkpoint_dir(spark)
-    hourly, folds = _hourly_and_folds(spark, base_dir)
-    return models.tree_backtest(hourly, folds, model, tz)
+    def build(path: str) -> str:
+        hourly, folds = _hourly_and_folds(spark, base_dir)
+        models.tree_backtest(hourly, folds, model, tz).write.mode("errorifexists").parquet(path)
+        return path
+
+    return store.stored(spark, base_dir, f"{model}_backtest", build)
 
 
 def gbt_backtest(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -863,8 +866,15 @@ def _forecast_run(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> d
     flow = sample_ops.valid_flow(_sample_rows(spark, base_dir))
     hourly_all = training.hourly_flow(flow)
     excluded = training.excluded_hours(hourly_all, _windows(spark, base_dir))
+    trees = {model: _tree_backtest(spark, base_dir, model, tz) for model in ("gbt", "forest")}
     paths = forecast_plan.run_forecast_job(
-        spark, hourly_training_set(spark, base_dir), excluded, out_dir, tz, mode="errorifexists"
+        spark,
+        hourly_training_set(spark, base_dir),
+        excluded,
+        out_dir,
+        tz,
+        mode="errorifexists",
+        tree_backtests=trees,
     )
     store.remember(spark, base_dir, "forecast_job", out_dir)
     return paths
