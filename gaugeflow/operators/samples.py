@@ -97,7 +97,8 @@ def derive_samples(
     # Copies of a reading collapse in the map-side partial aggregate, so even a
     # group of copies holding a large share of all rows reaches the shuffle as
     # one partial row per task.
-    kept = readings.groupBy("metric", "timestamp").agg(
+    kept = readings.where(F.col("metric").isNotNull() & F.col("timestamp").isNotNull())
+    kept = kept.groupBy("metric", "timestamp").agg(
         F.min_by("value", order).alias("value"), F.min(order).alias("origin")
     ).withColumn(day, local_date("timestamp", tz))
     w_kept = Window.partitionBy("metric", day).orderBy("timestamp")
@@ -105,7 +106,13 @@ def derive_samples(
         {"_prev_ts": F.lag("timestamp").over(w_kept), "_prev_value": F.lag("value").over(w_kept)}
     )
 
-    day_last = day_index(kept)
+    # The per-date summary reads the same deduplicated rows as the window,
+    # origin included, so both branches share one scan and one shuffle.
+    day_last = kept.groupBy("metric", day).agg(
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.max_by(F.struct("value", "origin"), "timestamp").alias("_last"),
+    ).select("metric", day, "first_ts", "last_ts", F.col("_last.value").alias("last_value"))
     if prior_days is not None:
         outside = prior_days.select(*DAY_INDEX_COLUMNS).join(
             day_last.select("metric", day), ["metric", day], "left_anti"
