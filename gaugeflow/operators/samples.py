@@ -106,13 +106,21 @@ def derive_samples(
         {"_prev_ts": F.lag("timestamp").over(w_kept), "_prev_value": F.lag("value").over(w_kept)}
     )
 
-    # The per-date summary reads the same deduplicated rows as the window,
-    # origin included, so both branches share one scan and one shuffle.
-    day_last = kept.groupBy("metric", day).agg(
-        F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"),
-        F.max_by(F.struct("value", "origin"), "timestamp").alias("_last"),
-    ).select("metric", day, "first_ts", "last_ts", F.col("_last.value").alias("last_value"))
+    # Each date's last sample comes straight from the readings: the winning
+    # reading at the date's latest instant is the one first in
+    # (latest instant, source order). This aggregate shuffles one partial row
+    # per task and date, so the readings go through one large shuffle only.
+    latest_first = F.struct((-F.unix_micros("timestamp")).alias("_t"), *[F.col(c) for c in order_by])
+    day_last = (
+        readings.where(F.col("metric").isNotNull() & F.col("timestamp").isNotNull())
+        .withColumn(day, local_date("timestamp", tz))
+        .groupBy("metric", day)
+        .agg(
+            F.min("timestamp").alias("first_ts"),
+            F.max("timestamp").alias("last_ts"),
+            F.min_by("value", latest_first).alias("last_value"),
+        )
+    )
     if prior_days is not None:
         outside = prior_days.select(*DAY_INDEX_COLUMNS).join(
             day_last.select("metric", day), ["metric", day], "left_anti"
