@@ -167,3 +167,19 @@ def anomaly_alert_hook(
         )
 
     return refresh
+
+
+def daily_coverage_hook(table_path: str, coverage_path: str, intervals: DataFrame | None, tz: str = DEFAULT_TZ) -> Hook:
+    """Refresh the daily coverage report of every rewritten date partition.
+
+    Coverage of a local date depends only on that date's samples, so the
+    partitions a micro-batch rewrote are recomputed and replaced, nothing else.
+    """
+    from gaugeflow.operators.quality import daily_coverage
+
+    def refresh(spark: SparkSession, touched: list[dt.date]) -> None:
+        rows = _touched_rows(spark, table_path, touched)
+        report = daily_coverage(rows.drop(PARTITION_COLUMN), intervals, tz)
+        _overwrite_partitions(report.withColumn(PARTITION_COLUMN, F.col("date")), coverage_path)
+
+    return refresh

@@ -50,3 +50,32 @@ def test_stream_restart_late_and_replayed_files(spark, tmp_path):
     after = by_key[("m", dt.datetime(2026, 3, 1, 12, 0, 30))]
     assert late_row[2] == 20.0 and after[3] == -5.0 and after[4] == 10.0
     assert by_key[("m", dt.datetime(2026, 3, 1, 12, 0, 10))][2] == 12.0
+
+
+def test_coverage_hook_matches_batch_report(spark, tmp_path):
+    from gaugeflow.operators.quality import daily_coverage
+
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "samples"), str(tmp_path / "ckpt")
+    coverage = str(tmp_path / "coverage")
+    rows = [(1, "m", 0, 1, 0), (2, "m", 10, 2, 0), (3, "m", 86_400, 3, 0), (4, "n", 5, 1, 0)]
+    late = [(5, "m", 5, 9, 3), (6, "m", 86_410, 4, 3)]
+    gs = spark.createDataFrame([("m", 10)], "metric string, expected_interval_s int")
+    intervals = samples.series_intervals(gs)
+
+    def run():
+        streams.datapoint_sample_stream(
+            spark,
+            streams.read_datapoint_stream(spark, landing),
+            table,
+            ckpt,
+            intervals,
+            hooks=[streams.daily_coverage_hook(table, coverage, intervals)],
+        ).awaitTermination()
+
+    _batch(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    _batch(spark, late).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    expected = daily_coverage(samples.datapoint_samples(_batch(spark, rows + late), gs), intervals)
+    got = spark.read.parquet(coverage).drop("local_date").select(*expected.columns)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
