@@ -31,6 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     per edge, so hot nodes cost joins on small rows, which are split when skewed.
     """
     pairs = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u > v").distinct()
+    pairs = staged(pairs, "edges")
     before = None
     while True:
         pairs = staged(_small_star(_large_star(pairs)), "components")

@@ -30,8 +30,9 @@ from gaugeflow.llm.overlap_search import least_overlap, link_sets
 from gaugeflow.llm.sketch import CELLS_LOG2, may_repeat, repeated_items
 from gaugeflow.llm.words import hash_words, split_words, window_hashes
 
-#: Sets that one search task holds of a family.
-FAMILY_BLOCK = 4000
+#: Sets of a large family that are searched together, and sets of small families that share a search.
+FAMILY_BLOCK = 2000
+BUNDLE = 500
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -137,7 +138,7 @@ def near_duplicates(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.col("node").alias("set_id"),
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(-(-n_members // FAMILY_BLOCK))).cast("string"))
+            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(-(-n_members // BUNDLE))).cast("string"))
             .otherwise(F.concat_ws("/", F.hex("root"), F.least("block", "other"), F.greatest("block", "other")))
             .alias("task"),
         )

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Weight of the logarithmic lookup cost when lists are divided into short and long.
-_LOOKUP_COST = 0.05
+#: A list is long if merging its postings costs more than looking the found sets up in it.
+_LONG = 500
 #: Sets checked at a time; most of the others are linked by then and need no check.
 _CHECKED = 64
 
@@ -58,8 +58,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         start, stop = start[full], stop[full]
         by_length = np.argsort(stop - start, kind="stable")
         start, stop = start[by_length], stop[by_length]
-        longest = int(stop[-1] - start[-1])
-        n_long = min(need - 1, int(need / (_LOOKUP_COST * np.log2(longest + 1) + 1)))
+        n_long = min(need - 1, int((stop - start > _LONG).sum()))
         short = len(start) - n_long
         merged = np.concatenate([postings[a:b] for a, b in zip(start[:short], stop[:short], strict=True)])
         found, counts = np.unique(merged, return_counts=True)
