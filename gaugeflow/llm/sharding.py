@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Text bytes that one bucket should hold.
 BUCKET_BYTES = 32 << 20
+#: Buckets whose first slots are sent to every task; those of a larger corpus are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 
 
 def shard_of(key: str, n_shards: int, seed: int = 0) -> Column:
@@ -66,6 +68,8 @@ def shuffle_into_shards(
     counts = placed.groupBy("shard", "_bucket").count()
     before = W.partitionBy("shard").orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)
     first = counts.withColumn("_first", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
+    if n_shards * per_shard <= MOST_BROADCAST:
+        first = F.broadcast(first)
     return (
         shuffled.join(first, ["shard", "_bucket"])
         .withColumn("slot", F.col("slot") + F.col("_first"))
