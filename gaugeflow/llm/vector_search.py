@@ -1,10 +1,10 @@
 """Exact inner-product search over an impact-ordered index.
 
-Each block of vectors gets an index: per dimension, its rows in posting
-segments of near-equal value. A query reads the segments in descending order of
-the most that they can add to a score. It stops only once the sum of what is
-still open proves that no other row can reach the best ``k``; the rows that may
-still belong are then scored exactly.
+Each block of vectors gets an index: its components, quantised and dealt into
+posting segments by descending size. A batch of queries reads the segments in
+that order and adds up scores. What is still unread, or lost to quantising, is
+bounded; reading stops once that bound proves for each query which few rows can
+be among its best ``k``. Those rows are then scored exactly.
 """
 
 from __future__ import annotations
@@ -18,60 +18,48 @@ from pyspark.sql import functions as F
 #: Rows of an index block, and queries that meet it in one task.
 BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 2_048
-#: Posting segments per dimension, and segments read between two proofs.
-SEGMENTS = 16
-_STEP = 128
+#: Quantised values between zero and the largest component, and posting segments they are dealt into.
+LEVELS = 32
+SEGMENTS = 4
+#: Queries that read the segments together.
+BATCH = 64
 
 
 class ImpactIndex:
-    """Posting segments over the rows of an integer matrix."""
-
-    def __init__(self, rows: np.ndarray, segments: int = SEGMENTS):
-        self.rows = rows
-        self.width = rows.shape[1]
-        order = np.argsort(rows, axis=0, kind="stable")
-        cuts = np.unique(np.linspace(0, len(rows), segments + 1).astype(int))
-        self.postings, low, high, dimension = [], [], [], []
-        for d in range(self.width):
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                ids = order[a:b, d]
-                self.postings.append(ids)
-                low.append(rows[ids[0], d])
-                high.append(rows[ids[-1], d])
-                dimension.append(d)
-        self.low, self.high, self.dimension = np.array(low), np.array(high), np.array(dimension)
-
-    def top(self, query: np.ndarray, k: int, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows that may be among the ``k`` best but for ``skip``, with exact scores; ties are all kept."""
-        left = len(self.rows) - len(skip)
-        if left <= 0:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        factor = query[self.dimension]
-        least, most = np.minimum(factor * self.low, factor * self.high), np.maximum(factor * self.low, factor * self.high)
-        floor = np.full(self.width, np.iinfo(np.int64).max)
-        np.minimum.at(floor, self.dimension, least)
-        gain = most - floor[self.dimension]
-        sure = least - floor[self.dimension]
-        order = np.argsort(-gain, kind="stable")
-        # What a row may still gain in each dimension: the widest segment read, or the best one unread.
-        spread = np.zeros(self.width, np.int64)
-        scores = np.zeros(len(self.rows), np.int64)
-        scores[skip] = np.iinfo(np.int64).min // 2
-        near = np.arange(len(self.rows))
-        for at in range(0, len(order), _STEP):
-            for s in order[at : at + _STEP].tolist():
-                if sure[s]:
-                    scores[self.postings[s]] += sure[s]
-            read, rest = order[at : at + _STEP], order[at + _STEP :]
-            np.maximum.at(spread, self.dimension[read], (most - least)[read])
-            slack = spread.copy()
-            np.maximum.at(slack, self.dimension[rest], gain[rest])
-            kth = np.partition(scores, -min(k, left))[-min(k, left)]
-            near = np.flatnonzero(scores + slack.sum() >= max(kth, 0))
-            if len(near) <= max(4 * k, len(self.rows) // 50):
+    """Posting segments over the rows of a matrix of whole numbers."""
+
+    def __init__(self, rows: np.ndarray, levels: int = LEVELS, segments: int = SEGMENTS):
+        self.rows = rows.astype(np.float64)  # exact for scores below 2**53
+        impact = np.abs(self.rows)
+        step = max(1.0, np.ceil(impact.max(initial=0) / levels))
+        quantised = np.round(self.rows / step) * step
+        edges = np.unique(np.quantile(impact, np.linspace(0, 1, segments + 1)[:-1])) if rows.size else np.zeros(1)
+        self.segments = []
+        above = np.inf
+        for edge in edges[::-1]:
+            inside = (impact >= edge) & (impact < above)
+            # Per unit of a query's component, a score is off by what is unread or by half a step.
+            off = max(step / 2, edge if edge > edges[0] else 0)
+            self.segments.append((np.where(inside, quantised, 0), off))
+            above = edge
+
+    def top(self, queries: np.ndarray, k: int, own: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query, the rows that may be among its ``k`` best, ties included, and their exact scores.
+
+        ``own`` marks the rows (second axis) that are no candidates of a query (first axis).
+        """
+        queries = queries.astype(np.float64)
+        scores = np.where(own, -np.inf, 0.0)
+        last = max(0, scores.shape[1] - k)
+        for values, off in self.segments:
+            scores += queries @ values.T
+            open_ = off * np.abs(queries).sum(axis=1, keepdims=True)
+            kth = np.partition(scores, last, axis=1)[:, last, None]
+            near = (scores + open_ >= kth - open_) & ~own
+            if near.sum(axis=1).max() <= max(4 * k, scores.shape[1] // 50):
                 break
-        near = np.setdiff1d(near, skip)
-        return near, self.rows[near] @ query
+        found = [np.flatnonzero(x) for x in near]
+        return [(rows, (self.rows[rows] @ query).astype(np.int64)) for rows, query in zip(found, queries, strict=True)]
 
 
 def _padded(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -87,10 +75,13 @@ def _search(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         longest = max(len(x.values) for t in (rows, queries) for x in t["vector"])
         ids = np.array(rows["vec_id"].to_pylist())
         index = ImpactIndex(_padded(rows["vector"], longest))
-        for query_id, query in zip(queries["vec_id"].to_pylist(), _padded(queries["vector"], longest), strict=True):
-            near, scores = index.top(query, k, np.flatnonzero(ids == query_id))
-            first = np.lexsort((ids[near], -scores))[:k]
-            best += [(query_id, ids[near[i]], scores[i]) for i in first]
+        names, vectors = np.array(queries["vec_id"].to_pylist()), _padded(queries["vector"], longest)
+        for at in range(0, len(names), BATCH):
+            some = names[at : at + BATCH]
+            found = index.top(vectors[at : at + BATCH], k, some[:, None] == ids)
+            for name, (near, scores) in zip(some.tolist(), found, strict=True):
+                first = np.lexsort((ids[near], -scores))[:k]
+                best += [(name, ids[near[i]], scores[i]) for i in first]
     kind = rows.schema.field("vec_id").type
     columns = list(zip(*best, strict=True)) or [(), (), ()]
     return pa.table(
