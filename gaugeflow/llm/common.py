@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.session import checkpoint_dir
 
 #: Bytes of text that a task works on at a time; a longer document forms a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,4 @@ def text_blocks(
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+            pa.default_memory_pool().release_unused()  # workers are reused, and would keep it

@@ -95,7 +95,7 @@ def near_duplicates(
     """
 
     def sampled(shingles: np.ndarray) -> np.ndarray:
-        share = min(1.0, 2.5 * (100 - percent) / 100)
+        share = min(1.0, 2 * (100 - percent) / 100)
         return shingles[shingles <= np.uint64(share * (2**64 - 2048))]
 
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -25,7 +25,7 @@ from gaugeflow.llm.common import text_blocks
 #: Split pattern that belongs to the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens that one index holds at a time.
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 4_000_000
 #: Terms of a seed document that are looked up: those with its highest BM25 weights.
 QUERY_TERMS = 16
 _K1, _B = 1.2, 0.75

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 CELLS_LOG2 = 28
 _SEGMENT_LOG2 = 20
-_FLUSH = 1 << 23
+_FLUSH = 1 << 21
 _PARTIAL = "segment int, cells binary"
 
 
@@ -34,9 +34,9 @@ def _partial_rows(parts: list[np.ndarray]) -> pa.RecordBatch:
     cells = np.sort(np.concatenate(parts))
     if len(cells) > 2:
         cells = np.concatenate([cells[:2], cells[2:][cells[2:] != cells[:-2]]])
-    segments = cells >> np.uint64(_SEGMENT_LOG2)
+    segments = cells >> np.uint32(_SEGMENT_LOG2)
     names, starts = np.unique(segments, return_index=True)
-    inside = (cells & np.uint64((1 << _SEGMENT_LOG2) - 1)).astype(np.uint32)
+    inside = cells & np.uint32((1 << _SEGMENT_LOG2) - 1)
     chunks = [x.tobytes() for x in np.split(inside, starts[1:])] if len(names) else []
     return pa.RecordBatch.from_arrays(
         [pa.array(names.astype(np.int32)), pa.array(chunks, pa.binary())], names=["segment", "cells"]
@@ -72,7 +72,7 @@ def repeated_items(
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[np.ndarray] = []
         for hashes in items(batches):
-            parts.append(_cells(hashes, cells_log2).ravel())
+            parts.append(_cells(hashes, cells_log2).ravel().astype(np.uint32))
             if sum(map(len, parts)) > _FLUSH:
                 yield _partial_rows(parts)
                 parts = []
