@@ -466,9 +466,13 @@ def time_range_samples(
     valid_only: bool = False,
     tz: str = DEFAULT_TZ,
 ) -> DataFrame:
-    """Stored samples between two optional instants, reading only matching date partitions."""
+    """Stored samples between two optional instants, reading only matching date partitions.
+
+    The bounds are instants, so ``tz`` doesn't change the rows; partitions are
+    chosen by the zone that the table is partitioned in.
+    """
     start, end = parse_instant(start), parse_instant(end)
-    df = store.with_partition_bounds(samples(spark, base_dir), start, end, tz)
+    df = store.with_partition_bounds(samples(spark, base_dir), start, end)
     df = rollups.in_range(df, start, end)
     if valid_only:
         df = sample_ops.valid_flow(df)

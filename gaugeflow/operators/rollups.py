@@ -109,7 +109,7 @@ def adaptive_timeseries(
     """A metric's series for a range: minutes when small enough, else hours, thinned.
 
     ``auto`` picks minutes for a metric whose minute buckets in range (empty
-    ones included) number at most ``cap``. The choice is a per-metric count
+    ones included) number at most ``cap``; one without any has no rows. The choice is a per-metric count
     joined back with semi and anti joins, so no series passes through one task.
     """
     if granularity not in GRANULARITIES:
@@ -121,10 +121,10 @@ def adaptive_timeseries(
     elif granularity == "hour":
         parts = [(h, "hour")]
     else:
-        small = m.groupBy("metric").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= cap)
+        large = m.groupBy("metric").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > cap)
         parts = [
-            (m.join(small, "metric", "left_semi"), "minute"),
-            (h.join(small, "metric", "left_anti"), "hour"),
+            (m.join(large, "metric", "left_anti"), "minute"),
+            (h.join(large, "metric", "left_semi"), "hour"),
         ]
     out = None
     for df, unit in parts:

@@ -26,9 +26,10 @@ FIRST_LABEL_FIELD = 5
 # order, then the earlier data line, then the earlier field.
 EXPORT_ORDER = ["file_name", "line_no", "field_no"]
 
-# One CSV field per match: an optional leading comma, then a double-quoted
-# field (quotes doubled inside) or a run of non-comma characters.
-_FIELD_RE = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*)'
+# One CSV field per match: a comma, then a double-quoted field (quotes doubled
+# inside) or a run of non-comma characters. Lines get a comma in front, so that
+# an empty first field is a match like any other.
+_FIELD_RE = r',("(?:[^"]++|"")*+"|[^,]*)'
 # A browser date label once its parenthesised zone name is removed.
 _LABEL_RE = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{1,2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} GMT[+-][0-9]{4}$"
 _LABEL_FORMAT = "MMM d yyyy HH:mm:ss 'GMT'Z"
@@ -41,7 +42,7 @@ def _unquote(f: Column) -> Column:
 
 def fields_of(line: Column) -> Column:
     """Fields of a CSV line, quotes removed."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD_RE), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_RE), 1), _unquote)
 
 
 def parse_label(label: Column) -> Column:
