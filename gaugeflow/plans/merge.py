@@ -16,21 +16,28 @@ Merging a batch of readings:
    next date holding a sample (its first sample may follow a changed key);
 3. those partitions are rebuilt from their stored rows plus the batch rows,
    with predecessors of each date's first sample taken from the day index;
-4. the rebuilt partitions replace the old ones (dynamic partition overwrite),
-   after a checkpoint that cuts the lineage to the files being replaced.
+4. the rebuilt rows are written to a *pending* folder next to the table and
+   marked ready; only then do they replace the old partitions (dynamic
+   partition overwrite) and the day index, and the hooks of derived tables run.
 
 Nothing else is read or written, and the result equals a full rebuild over
 all readings. Replacing the touched partitions of the given table is the
-purpose of a merge; no other path is ever removed. A merge is idempotent: replaying a batch changes no key, which
-is what makes a restarted stream safe.
+purpose of a merge; no other path is ever removed.
+
+A merge may stop anywhere. Before the ready mark the table is untouched, so the
+batch is simply merged again. After it the next merge first repeats step 4 from
+the pending rows, which are complete, and then looks at its own batch. So a
+replayed batch leaves the same table, index and derived tables as an
+undisturbed one. A table has one merging job at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import DEFAULT_TZ, local_date
@@ -40,17 +47,15 @@ from gaugeflow.operators.samples import (
     day_index,
     derive_samples,
 )
+from gaugeflow.plans import files
 from gaugeflow.plans.store import PARTITION_COLUMN
 from gaugeflow.session import checkpoint_dir
 
 DAY_INDEX_SUFFIX = "_days"
+PENDING_SUFFIX = "_pending"
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+# Refreshes a derived table for the rewritten dates.
+Hook = Callable[[SparkSession, list[dt.date]], None]
 
 
 def index_path(table_path: str) -> str:
@@ -84,18 +89,31 @@ def _as_readings(samples: DataFrame, order_by: list[str]) -> DataFrame:
     )
 
 
-def create_table(
-    spark: SparkSession,
-    readings: DataFrame,
-    table_path: str,
-    order_by: list[str],
-    intervals: DataFrame | None,
-    tz: str = DEFAULT_TZ,
-) -> None:
-    """Build a new stored table (and its day index) from a first batch of readings."""
-    rows = derive_samples(readings, order_by, intervals, tz=tz, keep_origin=True).checkpoint(eager=True)
-    _write_partitions(rows.select(*SAMPLE_COLUMNS, "origin", PARTITION_COLUMN), table_path)
+def _pending_merges(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of merges that are ready but not finished, oldest first."""
+    folder = table_path.rstrip("/") + PENDING_SUFFIX
+    runs = [os.path.join(folder, name) for name in files.names(spark, folder)]
+    return [r for r in runs if files.exists(spark, f"{r}/ready") and not files.exists(spark, f"{r}/finished")]
+
+
+def _next_pending(spark: SparkSession, table_path: str) -> str:
+    """A new folder that sorts after every earlier one of the table."""
+    folder = table_path.rstrip("/") + PENDING_SUFFIX
+    last = max((int(name) for name in files.names(spark, folder)), default=0)
+    return os.path.join(folder, f"{last + 1:012d}")
+
+
+def _apply(spark: SparkSession, pending: str, table_path: str, hooks: Sequence[Hook]) -> list[dt.date]:
+    """Put a ready merge into effect; repeating it changes nothing."""
+    rows = spark.read.parquet(os.path.join(pending, "rows"))
+    # One entry per calendar date touched: bounded by the calendar span, not by rows.
+    touched = sorted(r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect())
+    _write_partitions(rows, table_path)
     _write_index(day_index(rows), table_path)
+    for hook in hooks:
+        hook(spark, touched)
+    files.touch(spark, f"{pending}/finished")
+    return touched
 
 
 def changed_keys(
@@ -122,56 +140,62 @@ def merge_readings(
     order_by: list[str],
     intervals: DataFrame | None,
     tz: str = DEFAULT_TZ,
+    hooks: Sequence[Hook] = (),
 ) -> list[dt.date]:
     """Merge ``readings`` into the stored table at ``table_path``.
 
     Returns the local dates whose partitions were rewritten (empty when the
-    batch changes nothing). Creates the table when it does not exist yet.
+    batch changes nothing), those of an interrupted merge that this call
+    finished included. Creates the table when it does not exist yet. ``hooks``
+    run with the dates of each merge before it counts as finished.
     """
     checkpoint_dir(spark)
-    readings = readings.select("metric", "timestamp", "value", *order_by)
-    if not _exists(spark, index_path(table_path)):
-        if readings.isEmpty():
-            return []
-        create_table(spark, readings, table_path, order_by, intervals, tz)
-        index = spark.read.parquet(index_path(table_path))
-        return sorted(r[0] for r in index.select(PARTITION_COLUMN).distinct().collect())
-
-    readings = readings.checkpoint(eager=True)
+    finished = [day for run in _pending_merges(spark, table_path) for day in _apply(spark, run, table_path, hooks)]
+    readings = readings.select("metric", "timestamp", "value", *order_by).checkpoint(eager=True)
+    if files.exists(spark, index_path(table_path)):
+        rebuilt = _rebuilt_partitions(spark, readings, table_path, order_by, intervals, tz)
+    elif readings.isEmpty():
+        rebuilt = None
+    else:
+        rebuilt = derive_samples(readings, order_by, intervals, tz=tz, keep_origin=True)
+    if rebuilt is None:
+        return sorted(set(finished))
+
+    pending = _next_pending(spark, table_path)
+    _write_partitions(rebuilt.select(*SAMPLE_COLUMNS, "origin", PARTITION_COLUMN), os.path.join(pending, "rows"))
+    files.touch(spark, f"{pending}/ready")
+    touched = _apply(spark, pending, table_path, hooks)
+    files.remove_own(spark, os.path.join(pending, "rows"))
+    return sorted({*finished, *touched})
+
+
+def _rebuilt_partitions(
+    spark: SparkSession, readings: DataFrame, table_path: str, order_by: list[str], intervals: DataFrame | None, tz: str
+) -> DataFrame | None:
+    """New rows of every date that the batch changes, or None when it changes nothing."""
     changed = changed_keys(spark, readings, table_path, order_by, tz)
     changed_days = changed.select("metric", PARTITION_COLUMN).distinct()
     index = spark.read.parquet(index_path(table_path)).select(*DAY_INDEX_COLUMNS)
     # The next date with samples after each changed (metric, date) holds the
     # successor of that date's last changed key.
-    later = changed_days.alias("c").join(
-        index.alias("i"),
-        (F.col("c.metric") == F.col("i.metric")) & (F.col("i.local_date") > F.col("c.local_date")),
-    ).groupBy("c.metric", "c.local_date").agg(F.min("i.local_date").alias("_next"))
-    dates = changed_days.select(PARTITION_COLUMN).unionByName(
-        later.select(F.col("_next").alias(PARTITION_COLUMN))
-    ).distinct()
-    # One entry per calendar date touched: bounded by the calendar span, not by rows.
+    days = changed_days.withColumn("_changed", F.lit(True)).unionByName(
+        index.select("metric", PARTITION_COLUMN, F.lit(False).alias("_changed"))
+    ).groupBy("metric", PARTITION_COLUMN).agg(F.max("_changed").alias("_changed"))
+    following = F.lead(PARTITION_COLUMN).over(Window.partitionBy("metric").orderBy(PARTITION_COLUMN))
+    dates = days.withColumn("_next", following).where("_changed").select(
+        F.explode(F.array(PARTITION_COLUMN, "_next")).alias(PARTITION_COLUMN)
+    ).where(F.col(PARTITION_COLUMN).isNotNull()).distinct()
     touched = sorted(r[0] for r in dates.collect())
     if not touched:
-        return []
+        return None
 
     old_rows = _stored_rows(spark, table_path).where(F.col(PARTITION_COLUMN).isin(touched))
     batch_rows = readings.where(local_date("timestamp", tz).isin(touched))
     pool = _as_readings(old_rows, order_by).unionByName(batch_rows)
     prior = index.where(~F.col(PARTITION_COLUMN).isin(touched))
-    rebuilt = derive_samples(
-        pool, order_by, intervals, tz=tz, prior_days=prior, keep_origin=True
-    ).checkpoint(eager=True)
-    _write_partitions(rebuilt.select(*SAMPLE_COLUMNS, "origin", PARTITION_COLUMN), table_path)
-    _write_index(day_index(rebuilt), table_path)
-    return touched
+    return derive_samples(pool, order_by, intervals, tz=tz, prior_days=prior, keep_origin=True)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged sample table with the sample columns."""
     return _stored_rows(spark, table_path).select(*SAMPLE_COLUMNS)
-
-
-def run_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one merge or stream run below the checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), *parts)

@@ -5,17 +5,17 @@ Each micro-batch is merged into the stored table with
 partitions the batch changes and corrects the successor of every late sample.
 No reading is dropped for lateness, because the merge reorders by instant
 rather than by arrival. The stream's checkpoint records which input files
-were consumed; a merge is idempotent, so a batch replayed after a failure
-leaves the table unchanged.
+were consumed. A batch that stopped half-way is replayed: the merge first
+finishes what the stopped one had prepared, so no date is left half-merged.
 
-Hooks run after each merge with the rewritten dates, so derived tables (the
-minute rollup, anomaly alerts) are refreshed for exactly those partitions.
+Hooks run within each merge with the rewritten dates, so derived tables (the
+minute rollup, anomaly alerts) are refreshed for exactly those partitions, and
+again when the job stopped before they were done.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,15 @@ from gaugeflow.functions.calendar import DEFAULT_TZ, with_local_calendar
 from gaugeflow.operators import anomalies
 from gaugeflow.operators.samples import DATAPOINT_ORDER, readings_from_datapoints, valid_flow
 from gaugeflow.plans import merge
+from gaugeflow.plans.merge import Hook
 from gaugeflow.plans.store import PARTITION_COLUMN
 from gaugeflow.sources import exports
 from gaugeflow.sources.tables import DATAPOINTS, EXPORT_FILES
 
-Hook = Callable[[SparkSession, list[dt.date]], None]
+ALERT_SCHEMA = (
+    "metric STRING, timestamp TIMESTAMP, net_flow DOUBLE, hour INT, hour_median DOUBLE, hour_mad DOUBLE, "
+    "z_robust DOUBLE, is_anomaly BOOLEAN, direction STRING, local_date DATE"
+)
 
 
 def read_datapoint_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -69,12 +73,9 @@ def datapoint_sample_stream(
     """Merge every micro-batch of the push feed into the sample table at ``table_path``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = merge.merge_readings(
-            spark, readings_from_datapoints(batch), table_path, DATAPOINT_ORDER, intervals, tz
+        merge.merge_readings(
+            spark, readings_from_datapoints(batch), table_path, DATAPOINT_ORDER, intervals, tz, hooks or ()
         )
-        for hook in hooks or []:
-            if touched:
-                hook(spark, touched)
 
     return _start(datapoints, handle, checkpoint, available_now)
 
@@ -91,13 +92,15 @@ def export_sample_stream(
 ) -> StreamingQuery:
     """Merge every micro-batch of landed export files into the export sample table.
 
-    Files that cannot be loaded are appended to the failure report at
-    ``failures_path`` with the batch id, so a replayed batch is recognisable.
+    Files that cannot be loaded are added to the failure report at
+    ``failures_path``, one partition per batch, so a replayed batch replaces its
+    own entries.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
-        exports.ingest_failures(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
+        failed = exports.ingest_failures(batch).withColumn("batch_id", F.lit(batch_id))
+        failed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             failures_path
         )
         merge.merge_readings(
@@ -169,6 +172,11 @@ def anomaly_alert_hook(
     return refresh
 
 
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The scored samples kept by :func:`anomaly_alert_hook`; empty while none is past the cutoff."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path).drop(PARTITION_COLUMN)
+
+
 def daily_coverage_hook(table_path: str, coverage_path: str, intervals: DataFrame | None, tz: str = DEFAULT_TZ) -> Hook:
     """Refresh the daily coverage report of every rewritten date partition.
 
