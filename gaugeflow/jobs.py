@@ -23,6 +23,8 @@ from gaugeflow.sources import exports
 from gaugeflow.sources.tables import read_table
 
 SAMPLES = "datapoint_samples"
+EXPORT_SOURCES = ("export_files", "gauge_series")
+TRAINING_SOURCES = ("datapoints", "gauge_series", "outlier_windows")
 
 
 # ---------------------------------------------------------------------------
@@ -57,20 +59,25 @@ def datapoint_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     Drops readings without an instant or a finite value, keeps the
     earliest-received reading per ``(metric, timestamp)``, derives the
     gap-aware rate of change and writes the table partitioned by local date.
-    Each run writes a new version folder that the session then serves, so a
-    rerun after a stop gives the same table and no reader loses its files.
+    Each run writes a new version folder that later queries are then served
+    from, so a rerun after a stop gives the same table and no reader loses its files.
     """
-    use_utc(spark)
-    path = store.new_version(spark, base_dir, SAMPLES)
-    _write_datapoint_samples(spark, base_dir, path)
-    store.remember(spark, base_dir, SAMPLES, path)
-    return store.read_samples(spark, path).select(*sample_ops.SAMPLE_COLUMNS)
+    table = store.rebuilt(spark, base_dir, SAMPLES, lambda path: _write_datapoint_samples(spark, base_dir, path))
+    return table.select(*sample_ops.SAMPLE_COLUMNS)
 
 
 def calendar_flow(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Valid-flow samples with local hour, weekday and date."""
-    flow = sample_ops.valid_flow(samples(spark, base_dir)).select(*sample_ops.SAMPLE_COLUMNS)
-    return with_local_calendar(flow, tz)
+    """Valid-flow samples with local hour, weekday and date.
+
+    In the zone that the table is partitioned in, date and weekday come from the
+    partition, so filters on them skip the files of other dates.
+    """
+    flow = sample_ops.valid_flow(samples(spark, base_dir))
+    dated = with_local_calendar(flow, tz)
+    if tz == DEFAULT_TZ:
+        day = F.col(store.PARTITION_COLUMN)
+        dated = dated.withColumns({"date": day, "dow_num": F.weekday(day).cast("int")})
+    return dated.drop(store.PARTITION_COLUMN, "origin")
 
 
 def local_calendar(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -383,18 +390,14 @@ def rollup_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Writes the minute rollup table.
     """
-    path = store.new_version(spark, base_dir, "rollup_minute")
-    _write_rollup(spark, base_dir, "minute", path)
-    store.remember(spark, base_dir, "rollup_minute", path)
-    return spark.read.parquet(path)
+    return store.rebuilt(
+        spark, base_dir, "rollup_minute", lambda path: _write_rollup(spark, base_dir, "minute", path)
+    )
 
 
 def rollup_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense per-hour rollup computed from samples; writes the hour rollup table."""
-    path = store.new_version(spark, base_dir, "rollup_hour")
-    _write_rollup(spark, base_dir, "hour", path)
-    store.remember(spark, base_dir, "rollup_hour", path)
-    return spark.read.parquet(path)
+    return store.rebuilt(spark, base_dir, "rollup_hour", lambda path: _write_rollup(spark, base_dir, "hour", path))
 
 
 def stride_downsample(spark: SparkSession, base_dir: str, cap: int = rollups.DEFAULT_CAP) -> DataFrame:
@@ -493,7 +496,6 @@ def datapoint_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = quality.datapoint_quarantine(read_table(spark, base_dir, "datapoints"))
     path = store.new_version(spark, base_dir, "datapoint_quarantine")
     rows.write.mode("errorifexists").parquet(path)
-    store.remember(spark, base_dir, "datapoint_quarantine", path)
     return spark.read.parquet(path)
 
 
@@ -552,23 +554,23 @@ def export_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """The export ingest job: parse every file under its own header, dedup, derive rates.
 
     Writes the sample table (partitioned by local date), the minute and hour
-    rollups, the summary report and the failure list below this session's
-    store folder, as a new version that the session then serves.
+    rollups, the summary report and the failure list below the store folder,
+    as a new version that later queries are then served from.
     """
-    use_utc(spark)
-    out_dir = store.new_version(spark, base_dir, EXPORTS)
-    path = _run_export_ingest(spark, base_dir, out_dir)
-    store.remember(spark, base_dir, EXPORTS, path)
-    return store.read_samples(spark, path).select(*sample_ops.SAMPLE_COLUMNS)
+    table = store.rebuilt(
+        spark, base_dir, EXPORTS, lambda path: _run_export_ingest(spark, base_dir, path), EXPORT_SOURCES
+    )
+    return table.select(*sample_ops.SAMPLE_COLUMNS)
 
 
 def stored_export_samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """This session's export sample table, running the ingest the first time."""
+    """The stored export sample table, running the ingest when there is none for these files."""
     return store.stored(
         spark,
         base_dir,
         EXPORTS,
         lambda path: _run_export_ingest(spark, base_dir, path),
+        EXPORT_SOURCES,
     )
 
 
@@ -710,28 +712,31 @@ def residual_spread(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) ->
 
 def forecast_baseline(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """48-hour baseline forecast per metric with its band; writes the forecast table."""
+    return store.rebuilt(
+        spark, base_dir, "forecast", lambda path: _write_forecast(spark, base_dir, tz, path), TRAINING_SOURCES, tz
+    )
+
+
+def _write_forecast(spark: SparkSession, base_dir: str, tz: str, path: str) -> str:
     hourly, folds = _hourly_and_folds(spark, base_dir)
     fit = training.baseline_fit(hourly, folds, tz)
     band = training.baseline_residual_spread(hourly, folds, fit, tz)
-    forecast = training.forecast_baseline(hourly, folds, fit, band, tz)
-    path = store.new_version(spark, base_dir, "forecast")
-    forecast.write.mode("errorifexists").parquet(path)
-    store.remember(spark, base_dir, "forecast", path)
-    return spark.read.parquet(path)
-
-
-def _stored_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = store.recall(spark, base_dir, "forecast")
-    if path is None:
-        return forecast_baseline(spark, base_dir)
-    return spark.read.parquet(path)
+    training.forecast_baseline(hourly, folds, fit, band, tz).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def forecast_horizon(spark: SparkSession, base_dir: str, hours_ahead: int = 24) -> DataFrame:
     """The first ``hours_ahead`` hours (1 to 48) of each metric's stored forecast."""
     if isinstance(hours_ahead, bool) or int(hours_ahead) != hours_ahead or not 1 <= hours_ahead <= 48:
         raise ValueError(f"hours_ahead must be 1 to 48, got {hours_ahead!r}")
-    fc = _stored_forecast(spark, base_dir)
+    fc = store.stored(
+        spark,
+        base_dir,
+        "forecast",
+        lambda path: _write_forecast(spark, base_dir, DEFAULT_TZ, path),
+        TRAINING_SOURCES,
+        DEFAULT_TZ,
+    )
     return fc.withColumn(
         "_r", F.row_number().over(Window.partitionBy("metric").orderBy("timestamp"))
     ).where(F.col("_r") <= int(hours_ahead)).drop("_r")
@@ -821,7 +826,7 @@ def export_incremental_merge(
 
 
 def _tree_backtest(spark: SparkSession, base_dir: str, model: str, tz: str) -> DataFrame:
-    """A tree candidate's walk-forward backtest, run once per session and stored."""
+    """A tree candidate's walk-forward backtest, stored for the present state of its sources."""
     from gaugeflow.operators import models
 
     def build(path: str) -> str:
@@ -829,7 +834,7 @@ def _tree_backtest(spark: SparkSession, base_dir: str, model: str, tz: str) -> D
         models.tree_backtest(hourly, folds, model, tz).write.mode("errorifexists").parquet(path)
         return path
 
-    return store.stored(spark, base_dir, f"{model}_backtest", build)
+    return store.stored(spark, base_dir, f"{model}_backtest", build, TRAINING_SOURCES, tz)
 
 
 def gbt_backtest(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -845,7 +850,7 @@ def forest_backtest(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) ->
 def model_leaderboard(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Leaderboard of all four candidates per metric with skill against the baseline.
 
-    It is the leaderboard stored by this session's training job (run on first use).
+    It is the leaderboard of the last training job on the same sources (run on first use).
     """
     return spark.read.parquet(_forecast_run(spark, base_dir, tz)["leaderboard"])
 
@@ -858,14 +863,15 @@ def pick_winner(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> Dat
     )
 
 
-def _forecast_run(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> dict[str, str]:
+def _forecast_run(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ, retrain: bool = False) -> dict[str, str]:
+    """Output paths of the training job for the present sources; ``retrain`` always runs it."""
     from gaugeflow.plans import forecast as forecast_plan
 
-    found = store.recall(spark, base_dir, "forecast_job")
+    use_utc(spark)
+    where = store.pointer(spark, base_dir, "forecast_job", TRAINING_SOURCES, tz)
+    found = None if retrain else store.recall(spark, where)
     if found is not None:
-        return {
-            name: os.path.join(found, name) for name in ("forecast", "models", "report", "leaderboard", "skipped")
-        }
+        return forecast_plan.output_paths(found)
     out_dir = _fresh_run(spark, base_dir, "forecast_job")
     flow = sample_ops.valid_flow(_sample_rows(spark, base_dir))
     hourly_all = training.hourly_flow(flow)
@@ -880,18 +886,17 @@ def _forecast_run(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> d
         mode="errorifexists",
         tree_backtests=trees,
     )
-    store.remember(spark, base_dir, "forecast_job", out_dir)
+    store.remember(spark, where, out_dir)
     return paths
 
 
 def forecast_job(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """The training job: backtest, pick, refit, forecast 48 hours; returns the forecast.
 
-    Writes the forecast, the final models, the leaderboard and the report.
+    Writes the forecast, the final models, the leaderboard and the report. Every
+    call trains and writes anew; only tree backtests on the same sources are reused.
     """
-    use_utc(spark)
-    paths = _forecast_run(spark, base_dir, tz)
-    return spark.read.parquet(paths["forecast"])
+    return spark.read.parquet(_forecast_run(spark, base_dir, tz, retrain=True)["forecast"])
 
 
 def refit_winner(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -900,11 +905,9 @@ def refit_winner(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> Da
 
     paths = _forecast_run(spark, base_dir, tz)
     report = forecast_plan.read_report(spark, paths["report"])
-    return report.select(
-        "metric",
-        "winner",
-        F.col("trained_on.n_hours").alias("rows_trained"),
-        F.concat_ws("/", F.lit(paths["models"]), F.col("winner")).alias("model_path"),
+    saved = spark.read.parquet(paths["saved_models"])
+    return report.join(saved, "metric").select(
+        "metric", "winner", F.col("trained_on.n_hours").alias("rows_trained"), "model_path"
     )
 
 

@@ -1,16 +1,22 @@
-"""Stored sample tables: written once per session, read by every query.
+"""Stored tables: written once per state of their source, read by every query.
 
 The ingest jobs write the sample table as Parquet partitioned by local date.
 Dashboard and report queries read that stored table instead of re-deriving it,
 so the dedup shuffle and the series window run once per source, and queries
 with a time range read only the date partitions that can hold it.
+
+Every stored table is found through a small *pointer* file, named after the
+state of its source files (names, lengths, change times) and its options. Any
+session that meets the same state reads the same table; new source rows or
+another time zone lead to another pointer, so a stale table is never served. A
+pointer is written after its table is complete, so an interrupted run leaves
+nothing that could be read. Tables without a pointer to them may be deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +24,14 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import DEFAULT_TZ, local_date
 from gaugeflow.operators.samples import SAMPLE_COLUMNS
+from gaugeflow.plans import files
 from gaugeflow.session import table_path, use_utc
+from gaugeflow.sources.tables import table_location
 
 PARTITION_COLUMN = "local_date"
-
-_LOCK = threading.Lock()
-_WRITTEN: dict[tuple[str, str, str], str] = {}
+SAMPLE_SOURCES = ("datapoints", "gauge_series")
+# Raise when the meaning of a stored table changes, so that older ones are rebuilt.
+TABLE_FORMAT = 1
 
 
 def source_key(base_dir: str) -> str:
@@ -36,8 +44,9 @@ def write_samples(
 ) -> str:
     """Write a sample table partitioned by local date.
 
-    Rows are sorted by metric and time inside each task (no extra shuffle), so
-    Parquet min/max statistics let readers skip row groups by metric or time.
+    Rows are first brought together by date, a busy date split over several
+    tasks, so there are few files per date. Inside each they are sorted by metric
+    and time, so Parquet min/max statistics let readers skip row groups.
     An ``origin`` column (which reading won each key) is kept when present,
     so later batches can be merged in.
     """
@@ -46,6 +55,7 @@ def write_samples(
         samples = samples.withColumn(PARTITION_COLUMN, local_date("timestamp", tz))
     (
         samples.select(*SAMPLE_COLUMNS, *extra, PARTITION_COLUMN)
+        .hint("rebalance", PARTITION_COLUMN)
         .sortWithinPartitions(PARTITION_COLUMN, "metric", "timestamp")
         .write.mode(mode)
         .partitionBy(PARTITION_COLUMN)
@@ -60,40 +70,58 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
 
 
 def session_table(spark: SparkSession, base_dir: str, *names: str) -> str:
-    """Path of this session's copy of stored table ``names`` for ``base_dir``."""
+    """Path below the store folder for ``base_dir``."""
     return table_path(spark, source_key(base_dir), *names)
 
 
 def new_version(spark: SparkSession, base_dir: str, name: str) -> str:
     """A fresh folder for one run's copy of table ``name``.
 
-    Every run of a writing job gets its own version folder and the session is
-    then pointed at it, so DataFrames opened on an earlier version keep valid
-    files and no job ever deletes a table that someone may still be reading.
+    Every run of a writing job gets its own folder and the pointer is then set to
+    it, so DataFrames opened on an earlier version keep valid files and no job
+    ever deletes a table that someone may still be reading.
     """
     return session_table(spark, base_dir, name, "v-" + uuid.uuid4().hex[:10])
 
 
-def remember(spark: SparkSession, base_dir: str, name: str, path: str) -> None:
-    with _LOCK:
-        _WRITTEN[(spark.sparkContext.applicationId, os.path.abspath(base_dir), name)] = path
+def pointer(spark: SparkSession, base_dir: str, name: str, sources=SAMPLE_SOURCES, options: str = "") -> str:
+    """Path of the pointer to table ``name`` for the present state of its sources."""
+    state = [files.fingerprint(spark, table_location(base_dir, table)) for table in sources]
+    digest = hashlib.sha256(repr((TABLE_FORMAT, state, options)).encode("utf-8")).hexdigest()[:20]
+    return session_table(spark, base_dir, name, f"current-{digest}")
+
 
+def remember(spark: SparkSession, where: str, path: str) -> None:
+    """Let the pointer ``where`` lead to the complete table at ``path``."""
+    files.touch(spark, where, path)
 
-def recall(spark: SparkSession, base_dir: str, name: str) -> str | None:
-    with _LOCK:
-        return _WRITTEN.get((spark.sparkContext.applicationId, os.path.abspath(base_dir), name))
 
+def recall(spark: SparkSession, where: str) -> str | None:
+    """The table that the pointer leads to, if there is one and it still exists."""
+    path = files.text_of(spark, where)
+    return path if path and files.exists(spark, path) else None
 
-def stored(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
-    """Read table ``name`` of this session, writing it with ``build`` the first time.
 
-    ``build(path)`` must write the table at ``path`` and return that path.
+def stored(spark: SparkSession, base_dir: str, name: str, build, sources=SAMPLE_SOURCES, options: str = "") -> DataFrame:
+    """Read table ``name``, writing it with ``build`` when its sources or options are new.
+
+    ``build(path)`` must write the table at ``path`` or below it and return where.
     """
     use_utc(spark)
-    path = recall(spark, base_dir, name)
+    where = pointer(spark, base_dir, name, sources, options)
+    path = recall(spark, where)
     if path is None:
         path = build(new_version(spark, base_dir, name))
-        remember(spark, base_dir, name, path)
+        remember(spark, where, path)
+    return read_samples(spark, path)
+
+
+def rebuilt(spark: SparkSession, base_dir: str, name: str, build, sources=SAMPLE_SOURCES, options: str = "") -> DataFrame:
+    """Write table ``name`` anew, whatever is stored, and read it."""
+    use_utc(spark)
+    where = pointer(spark, base_dir, name, sources, options)
+    path = build(new_version(spark, base_dir, name))
+    remember(spark, where, path)
     return read_samples(spark, path)
 
 
@@ -124,26 +152,21 @@ def load_outputs(spark: SparkSession, ingest_dir: str, forecast_dir: str | None
     from gaugeflow.plans.forecast import read_report
     from gaugeflow.plans.ingest import read_summary
 
-    def exists(path: str) -> bool:
-        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
-
     out: dict[str, DataFrame] = {}
     samples_path = os.path.join(ingest_dir, "samples")
-    if exists(samples_path):
+    if files.exists(spark, samples_path):
         out["samples"] = read_samples(spark, samples_path)
     for name in ("rollup_minute", "rollup_hour", "ingest_failures"):
         path = os.path.join(ingest_dir, name)
-        if exists(path):
+        if files.exists(spark, path):
             out[name] = spark.read.parquet(path)
     summary = os.path.join(ingest_dir, "summary_report")
-    if exists(summary):
+    if files.exists(spark, summary):
         out["summary_report"] = read_summary(spark, summary)
-    if forecast_dir is not None and exists(os.path.join(forecast_dir, "report")):
+    if forecast_dir is not None and files.exists(spark, os.path.join(forecast_dir, "report")):
         out["report"] = read_report(spark, os.path.join(forecast_dir, "report"))
         for name in ("leaderboard", "forecast"):
             path = os.path.join(forecast_dir, name)
-            if exists(path):
+            if files.exists(spark, path):
                 out[name] = spark.read.parquet(path)
     return out

@@ -12,12 +12,10 @@ from __future__ import annotations
 import os
 import tempfile
 import threading
-import uuid
 
 from pyspark.sql import SparkSession
 
 _LOCK = threading.Lock()
-_RUN_IDS: dict[str, str] = {}
 
 
 def build_session(
@@ -89,23 +87,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession) -> str:
-    """Folder for the tables this session's jobs write.
-
-    Each session gets its own subfolder, so a job only ever replaces tables
-    that the same session wrote.
-    """
-    root = spark.conf.get("gaugeflow.store.dir", None) or os.path.join(
-        checkpoint_dir(spark), "gaugeflow-store"
-    )
-    app = spark.sparkContext.applicationId
-    with _LOCK:
-        run = _RUN_IDS.get(app)
-        if run is None:
-            run = f"{app}-{uuid.uuid4().hex[:8]}"
-            _RUN_IDS[app] = run
-    return os.path.join(root, run)
+    """Folder for the tables that jobs write; all sessions with the same setting share it."""
+    return spark.conf.get("gaugeflow.store.dir", None) or os.path.join(checkpoint_dir(spark), "gaugeflow-store")
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:
-    """Path of a stored table below this session's store folder."""
+    """Path of a stored table below the store folder."""
     return os.path.join(store_dir(spark), *parts)
