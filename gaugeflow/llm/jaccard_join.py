@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -58,22 +58,31 @@ def _search(table: pa.Table, percent: int) -> pa.Table:
     )
 
 
+def _key() -> Column:
+    """Half the length of a set's id, for the rows that are shuffled once per shingle."""
+    return F.xxhash64("set_id").alias("key")
+
+
 def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``root``: sets that share one of their rarest shingles."""
-    rows = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    """``node`` and ``root``: the ``_key`` of sets that share one of their rarest shingles.
+
+    Sets whose short keys collide count as one here. That only widens what is
+    shared and how many shingles are rare, so no family is torn apart.
+    """
+    rows = sets.select(_key(), F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("n_sets")).filter("n_sets > 1")
-    mine = W.partitionBy("set_id")
+    mine = W.partitionBy("key")
     rare = (
         rows.join(shared, "shingle")
         .withColumn("n_shared", F.count("*").over(mine))
         .filter(F.expr(f"100 * n_shared >= {percent} * n_shingles"))
         .withColumn("place", F.row_number().over(mine.orderBy("n_sets", "shingle")))
         .filter(F.expr(f"place <= n_shared - ceil({percent} * n_shingles / 100) + 1"))
-        .select("set_id", "shingle")
+        .select("key", "shingle")
     )
     rare = staged(rare, "rare-shingles")
-    least = rare.groupBy("shingle").agg(F.min("set_id").alias("v"))
-    edges = rare.join(least, "shingle").select(F.col("set_id").alias("u"), "v").distinct()
+    least = rare.groupBy("shingle").agg(F.min("key").alias("v"))
+    edges = rare.join(least, "shingle").select(F.col("key").alias("u"), "v").distinct()
     return connected_components(edges)
 
 
@@ -125,7 +134,7 @@ def near_duplicates(
     found = staged(
         texts.mapInArrow(sets, f"doc_id {id_type}, n_shingles long, set_id binary, shingles array<long>"), "shingle-sets"
     )
-    distinct = found.filter("shingles is not null").dropDuplicates(["set_id"]).drop("doc_id")
+    distinct = found.filter("shingles is not null").select("set_id", "shingles").dropDuplicates(["set_id"])
     family = _families(distinct, percent)
 
     members = family.union(family.select("root", "root").distinct())
@@ -137,14 +146,16 @@ def near_duplicates(
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            F.col("node").alias("set_id"),
+            F.col("node").alias("key"),
             F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(-(-n_members // BUNDLE))).cast("string"))
             .otherwise(F.concat_ws("/", F.hex("root"), F.least("block", "other"), F.greatest("block", "other")))
             .alias("task"),
         )
     )
+    keys = found.filter("set_id is not null").select("set_id", _key()).distinct()
     links = (
-        dealt.join(distinct, "set_id")
+        dealt.join(keys, "key")
+        .join(distinct, "set_id")
         .select("task", "set_id", "shingles")
         .groupBy("task")
         .applyInArrow(lambda table: _search(table, percent), "u binary, v binary")
