@@ -25,9 +25,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near duplicates, keep the document with the smallest id; rows that share an id stay together."""
-    others = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of near duplicates, keep one row: that with the smallest id, and any other id before a null one.
+
+    Rows are told apart by all their columns, so rows that share an id are
+    judged by their own texts. Of wholly equal rows, one stays.
+    """
+    # The hash skips nulls, so where they are is hashed too.
+    content = F.xxhash64(*docs.columns, *(F.isnull(c) for c in docs.columns))
+    rows = docs.withColumn("_row", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", content.alias("content")))
+    others = near_duplicates(rows, id_col="_row").filter("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    # Equal rows collapse within each task first, so many copies of one row don't meet in a single task.
+    return rows.dropDuplicates(["_row"]).join(others.distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

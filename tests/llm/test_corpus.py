@@ -165,3 +165,17 @@ def test_stage_on_an_empty_table(spark, docs, name):
 
 def test_pipeline_runs_on_odd_rows(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, null ids and one id with two texts; the texts are made up."""
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(5))
+    texts = [(1, a), (2, b), (2, b), (2, b), (None, c), (None, c), (3, a), (3, d), (None, a), (None, None), (4, e), (None, e)]
+    rows = [(i, t, "en", "s", n, "x", "y") for (i, t), n in zip(texts, [7] * 5 + [8] + [7] * 6)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, os.devnull)
+    want = [(1, a), (2, b), (None, c), (3, d), (None, None), (4, e)]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(want, key=str)
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, os.devnull)
+    assert sorted(((r.doc_id, r.text) for r in cut.collect()), key=str) == sorted(want, key=str)
