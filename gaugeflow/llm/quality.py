@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.common import text_blocks
@@ -29,7 +29,11 @@ _FIGURES = (
 
 @dataclass(frozen=True)
 class Band:
-    """What a kept document's figures must lie in; entropy is in bits per piece."""
+    """What a kept document's figures must lie in; entropy is in bits per piece.
+
+    ``least_entropy`` holds for long texts. A short text has too few pieces to
+    reach it, and needs less (``_least_entropy``).
+    """
 
     least_chars_per_piece: float
     most_pieces_per_word: float = 3.6
@@ -44,6 +48,17 @@ BANDS = {"en": Band(2.02), "de": Band(2.08), "es": Band(1.80), "fr": Band(1.75)}
 OTHER = Band(0.5, 12.0, 0.5, 4.0)
 
 
+def _least_entropy(band: Band) -> Column:
+    """The entropy that a text with so many pieces must have.
+
+    No text has more than the logarithm of its number of pieces. Running prose
+    has over 74% of that while it is short, and gains more slowly from about
+    190 pieces on, as its common words return.
+    """
+    most = F.log2(F.greatest("n_pieces", F.lit(1)))
+    return F.least(F.lit(band.least_entropy), 0.74 * most, 3.9 + 0.224 * most)
+
+
 @lru_cache(maxsize=4)
 def _vocabulary(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -152,7 +167,7 @@ def judge_quality(
         (F.col("chars_per_piece") >= b.least_chars_per_piece)
         & (F.col("n_pieces") <= b.most_pieces_per_word * F.col("n_words"))
         & (F.col("byte_share") <= b.most_byte_share)
-        & (F.col("piece_entropy") >= b.least_entropy)
+        & (F.col("piece_entropy") >= _least_entropy(b))
     )
     verdict = inside(other)
     for lang, band in (BANDS if bands is None else bands).items():

@@ -115,6 +115,23 @@ def test_quality_bands_keep_good_texts(spark, sf_small):
     assert kept[1] > 0.97 and kept[0] < 0.5
 
 
+#: Ordinary prose of 50 to 70 words, written for the tests.
+SHORT_PROSE = (
+    "You may copy the work and give copies to others, as long as you keep this notice with the work and say where you "
+    "changed it. If you give the work to others, you must give them the same rights that you have, and you must tell "
+    "them that they have these rights. You may ask for a fee for the copies.",
+    "The function reads the file and returns the lines of the file as a list. If the file is not there, the function "
+    "returns an empty list. If you want the lines of the file without the line ends, set the second argument of the "
+    "function to true. The file is closed when the function returns, and it is not changed.",
+)
+
+
+def test_quality_keeps_short_prose(spark):
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate(SHORT_PROSE)], "doc_id long, text string, lang string")
+    judged = judge_quality(rows, queries.vocabulary("piece_bpe_32k.model")).collect()
+    assert all(50 <= r.n_words < 70 and r.piece_entropy < 5.5 and r.kept for r in judged), judged
+
+
 def test_greedy_counts(docs):
     pieces = ["▁", "▁a", "ab", "abc", "b", "c", "cd", "▁abcx", "bcde", "d"]
     matcher, rng = LongestMatch(pieces), random.Random(3)
