@@ -44,8 +44,13 @@ class Band:
 #: Bands by language code for a 32,000-piece vocabulary, set so that about one in
 #: 300 texts labelled as good falls outside.
 BANDS = {"en": Band(2.02), "de": Band(2.08), "es": Band(1.80), "fr": Band(1.75)}
-#: For texts in any other language, or in none.
+#: For texts in any other language, or in none, that are written in Latin or Cyrillic
+#: letters. It leaves room for long words and for many accents, so it asks for more entropy.
+ANY_LATIN = Band(1.1, 4.2, 0.05, 6.3)
+#: For other scripts, which the vocabulary cuts into single letters or bytes.
 OTHER = Band(0.5, 12.0, 0.5, 4.0)
+#: All but the letters and marks of other scripts.
+_NOT_OTHER_SCRIPT = r"[^\p{L}\p{M}]+|[\p{IsLatin}\p{IsCyrillic}]+"
 
 
 def _least_entropy(band: Band) -> Column:
@@ -153,6 +158,7 @@ def judge_quality(
     docs: DataFrame,
     vocabulary: str,
     bands: dict[str, Band] | None = None,
+    latin: Band = ANY_LATIN,
     other: Band = OTHER,
     text_col: str = "text",
     lang_col: str = "lang",
@@ -161,7 +167,9 @@ def judge_quality(
 
     The base rules fail texts under 50 words and texts with over half of their
     words in repeated three-word windows. Others are kept if all their piece
-    figures lie in the band of their language.
+    figures lie in the band of their language. Where the language is null or has
+    no band, the script decides: ``other`` if more than half of the characters
+    are letters of neither Latin nor Cyrillic script, else ``latin``.
     """
     inside = lambda b: (
         (F.col("chars_per_piece") >= b.least_chars_per_piece)
@@ -169,7 +177,8 @@ def judge_quality(
         & (F.col("byte_share") <= b.most_byte_share)
         & (F.col("piece_entropy") >= _least_entropy(b))
     )
-    verdict = inside(other)
+    foreign = F.length(F.regexp_replace(text_col, _NOT_OTHER_SCRIPT, ""))
+    verdict = F.when(2 * foreign > F.col("word_chars"), inside(other)).otherwise(inside(latin))
     for lang, band in (BANDS if bands is None else bands).items():
         verdict = F.when(F.col(lang_col) == lang, inside(band)).otherwise(verdict)
     return (

@@ -132,6 +132,31 @@ def test_quality_keeps_short_prose(spark):
     assert all(50 <= r.n_words < 70 and r.piece_entropy < 5.5 and r.kept for r in judged), judged
 
 
+def test_quality_without_a_language(spark, sf_small):
+    """Noise is found by script alone, and clean texts stay, also those in languages without a band."""
+    path = queries.vocabulary("piece_bpe_32k.model")
+    unnamed = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    labels = spark.read.parquet(f"{sf_small}/labels.parquet")
+    judged = judge_quality(unnamed, path).filter("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] > 0.97 and kept[0] < 0.5
+    texts = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem "
+        "i powinni postępować wobec innych w duchu braterstwa. Każdy człowiek ma prawo do życia, wolności i bezpieczeństwa swej "
+        "osoby. Nie wolno nikogo czynić niewolnikiem ani nakładać na nikogo służebności; niewolnictwo jest zakazane. Wszyscy są równi wobec prawa i mają prawo do jednakowej ochrony prawnej.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны "
+        "поступать в отношении друг друга в духе братства. Каждый человек имеет право на жизнь, на свободу и на личную "
+        "неприкосновенность. Никто не должен содержаться в рабстве или в подневольном состоянии; рабство запрещается. "
+        "Все люди равны перед законом и имеют право на равную защиту закона.",
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα. Είναι προικισμένοι με λογική και "
+        "συνείδηση, και οφείλουν να συμπεριφέρονται μεταξύ τους με πνεύμα αδελφοσύνης. Κάθε άτομο έχει δικαίωμα στη ζωή, την "
+        "ελευθερία και την προσωπική του ασφάλεια. Κανείς δεν επιτρέπεται να ζει υπό καθεστώς δουλείας. Όλοι είναι "
+        "ίσοι απέναντι στον νόμο και έχουν δικαίωμα σε ίση προστασία του νόμου, χωρίς καμία διάκριση.",
+    ]
+    rows = spark.createDataFrame([(i, t, (None, "xx")[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert all(r.n_words >= 50 and r.kept for r in judge_quality(rows, path).collect())
+
+
 def test_greedy_counts(docs):
     pieces = ["▁", "▁a", "ab", "abc", "b", "c", "cd", "▁abcx", "bcde", "d"]
     matcher, rng = LongestMatch(pieces), random.Random(3)
