@@ -9,10 +9,16 @@ import numpy as np
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder mover "
+    "munderover mmultiscripts mprescripts mtable mtr mtd semantics annotation annotation-xml".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style noscript template svg math iframe object select textarea button".split())
+HIDDEN = frozenset("head title script style noscript template svg iframe object select textarea button".split())
+#: Sources of a formula, which browsers don't show beside it.
+_NOTES = frozenset({"annotation", "annotation-xml"})
+#: Start tags that can stand in a head; any other one ends it, as text does.
+_IN_HEAD = frozenset("head title base link meta script style noscript template".split())
 #: A start tag ends the open elements listed for it, up to the nearest list, table or section.
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
@@ -47,7 +53,8 @@ class Page(HTMLParser):
     """Block elements in page order, with parents first, and the text blocks they hold.
 
     Missing end tags are taken as browsers take them for paragraphs, list items
-    and table cells. White space in a block counts as one space.
+    and table cells, and for the head. White space in a block counts as one space.
+    Text outside any block element is a paragraph of its own.
     """
 
     def __init__(self, html: str):
@@ -57,6 +64,7 @@ class Page(HTMLParser):
         self._open, self._hidden, self._links = [0], [False], 0
         self._text: list[str] = []
         self._linked = 0
+        self._noted = False
         self.feed(html)
         self.close()
         self._flush()
@@ -65,9 +73,21 @@ class Page(HTMLParser):
         if self._text:
             text = " ".join("".join(self._text).split())
             if text:
-                self.blocks.append((self._open[-1], text, min(self._linked, len(text))))
+                node = self._open[-1] or self._add("p", frozenset(), "")
+                self.blocks.append((node, text, min(self._linked, len(text))))
             self._text, self._linked = [], 0
 
+    def _add(self, tag: str, marks: frozenset[int], label: str) -> int:
+        self.parents.append(self._open[-1])
+        self.tags.append(tag)
+        self.marks.append(marks)
+        self.labels.append(label)
+        return len(self.tags) - 1
+
+    def _end_head(self) -> None:
+        if self.tags[self._open[-1]] == "head":
+            self._end({"head"})
+
     def _end(self, tags: set[str] | frozenset[str], scopes: frozenset[str] = frozenset()) -> None:
         """Close the innermost open element with one of the tags, and all in it."""
         for i in range(len(self._open) - 1, 0, -1):
@@ -80,6 +100,9 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
+        self._noted = self._noted or tag in _NOTES
         if tag == "a":
             self._links += 1
         if tag == "br":
@@ -87,6 +110,7 @@ class Page(HTMLParser):
         if tag in INLINE or tag in VOID and tag != "hr":
             return
         self._flush()
+        self._noted = False
         self._end({"p"}, frozenset({"td", "th", "li"} | _SCOPES))
         if tag in _ENDS:
             self._end(_ENDS[tag], _SCOPES - {tag})
@@ -94,22 +118,24 @@ class Page(HTMLParser):
             return
         found = dict(attrs)
         words = re.findall(r"[a-z]+", " ".join(found.get(k) or "" for k in ("class", "id", "role")).lower())
-        self.parents.append(self._open[-1])
-        self.tags.append(tag)
-        self.marks.append(frozenset(_GROUP_OF[w] for w in words if w in _GROUP_OF))
-        self.labels.append(found.get("data-label") or "")
-        self._open.append(len(self.tags) - 1)
+        marks = frozenset(_GROUP_OF[w] for w in words if w in _GROUP_OF)
+        self._open.append(self._add(tag, marks, found.get("data-label") or ""))
         self._hidden.append(self._hidden[-1] or tag in HIDDEN)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._links = max(0, self._links - 1)
+        if tag in _NOTES or tag == "math":
+            self._noted = False
         if tag not in INLINE and tag not in VOID:
             self._flush()
+            self._noted = False
             self._end({tag})
 
     def handle_data(self, data: str) -> None:
-        if not self._hidden[-1]:
+        if data.strip():
+            self._end_head()
+        if not self._hidden[-1] and not self._noted:
             self._text.append(data)
             if self._links:
                 self._linked += len(data)

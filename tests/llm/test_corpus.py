@@ -199,6 +199,24 @@ def test_main_text(spark):
     assert texts[3] == "A & b\nSome text, long enough to read.\nMore of it." and texts[1] == texts[2] == ""
 
 
+def test_main_text_of_pages_without_optional_tags(spark):
+    said = "The river rose by two metres in the night, and the lower road was closed. It opened again at noon, when the water fell."
+    formula = "<math><semantics><mi>a</mi><mo>=</mo><mi>b</mi><annotation>a = b</annotation></semantics></math>"
+    pages = {
+        1: f"<head><title>T</title><article><p>{said}</p><p>{said}</p></article>",
+        2: f"<html><head><title>T</title></head><body><article><p>{said} So {formula} holds.</p></article></body></html>",
+    }
+    rows = spark.createDataFrame(list(pages.items()), "page_id int, html string")
+    texts = {r.page_id: r.text for r in main_text(rows, train_trees(spark)).collect()}
+    assert texts == {1: f"{said}\n{said}", 2: f"{said} So a=b holds."}
+
+
+def test_text_outside_blocks_is_an_element_to_score():
+    page = Page("<title>T</title>Some <b>loose</b> text.<div>More.</div>")
+    assert [(page.tags[node], text) for node, text, _ in page.blocks] == [("p", "Some loose text."), ("div", "More.")]
+    assert all(node for node, _, _ in page.blocks)
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_stage_on_an_empty_table(spark, docs, name):
     stage = dict(corpus_pipeline.STAGES)[name]
