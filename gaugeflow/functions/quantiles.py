@@ -45,7 +45,11 @@ def _inside(lo: str, hi: str) -> Column:
     return (_x() >= F.col(lo)) & (_x() <= F.col(hi))
 
 
-def _pick_sorted(values: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def _pick_sorted(values: DataFrame, keys: list[str], wanted: DataFrame, small=_as_is) -> DataFrame:
     """Exact values at ranks ``_r`` (offset by ``_below``) inside ``[_lo, _hi]`` brackets.
 
     Values are first counted per distinct value (ties collapse in the partial
@@ -54,7 +58,7 @@ def _pick_sorted(values: DataFrame, keys: list[str], wanted: DataFrame) -> DataF
     """
     groups = wanted.select(*keys, "_lo", "_hi").distinct()
     pairs = (
-        values.join(groups, keys)
+        values.join(small(groups), keys)
         .where(_inside("_lo", "_hi"))
         .groupBy(*keys, "_lo", "_hi", "_x")
         .agg(F.count(F.lit(1)).alias("_c"))
@@ -74,21 +78,23 @@ def _pick_sorted(values: DataFrame, keys: list[str], wanted: DataFrame) -> DataF
     return wanted.join(sorted_pairs, [*keys, "_lo", "_hi"]).select(*keys, "_r", walk["v"].alias("_v"))
 
 
-def _select_ranks(values: DataFrame, keys: list[str], targets: DataFrame, max_exact: int) -> DataFrame:
+def _select_ranks(
+    values: DataFrame, keys: list[str], targets: DataFrame, max_exact: int, small=_as_is
+) -> DataFrame:
     """``keys, _r, _v``: the value at 0-based rank ``_r`` of each group in ``targets``."""
     open_bounds = {
         "_lo": F.lit(float("-inf")).cast("double"),
         "_hi": F.lit(float("inf")).cast("double"),
         "_below": F.lit(0).cast("long"),
     }
-    out = _pick_sorted(values, keys, targets.where(F.col("_n") <= max_exact).withColumns(open_bounds))
+    out = _pick_sorted(values, keys, targets.where(F.col("_n") <= max_exact).withColumns(open_bounds), small)
     state = targets.where(F.col("_n") > max_exact).withColumns(open_bounds).withColumnRenamed("_n", "_m")
     grid = [i / GRID for i in range(GRID + 1)]
     for _ in range(MAX_PASSES):
         if state.isEmpty():
             return out
         sketch = (
-            values.join(state, keys)
+            values.join(small(state), keys)
             .where(_inside("_lo", "_hi"))
             .groupBy(*keys, "_r", "_lo", "_hi", "_below", "_m")
             .agg(F.percentile_approx(_x(), grid, ACCURACY).alias("_q"))
@@ -107,7 +113,7 @@ def _select_ranks(values: DataFrame, keys: list[str], targets: DataFrame, max_ex
         )
         in_new = _inside("_new_lo", "_new_hi")
         state = (
-            values.join(narrowed, keys)
+            values.join(small(narrowed), keys)
             .where(_inside("_lo", "_hi"))
             .groupBy(*keys, "_r", "_below", "_new_lo", "_new_hi")
             .agg(
@@ -136,7 +142,7 @@ def _select_ranks(values: DataFrame, keys: list[str], targets: DataFrame, max_ex
         # shrinking), can be sorted as (value, count) pairs within bounds.
         few = (F.col("_m") <= max_exact) | (F.col("_d") <= max_exact // 2)
         ready = state.where((F.col("_min") != F.col("_max")) & few)
-        out = out.unionByName(_pick_sorted(values, keys, ready))
+        out = out.unionByName(_pick_sorted(values, keys, ready, small))
         state = state.where((F.col("_min") != F.col("_max")) & ~few).select(
             *keys, "_r", "_lo", "_hi", "_below", "_m"
         )
@@ -149,26 +155,31 @@ def largest_group(df: DataFrame, keys: list[str], value: str) -> int:
     return counts.agg(F.max("_n")).first()[0] or 0
 
 
-def grouped_median(df: DataFrame, keys: list[str], value: str, max_exact: int = MAX_EXACT) -> DataFrame:
+def grouped_median(
+    df: DataFrame, keys: list[str], value: str, max_exact: int = MAX_EXACT, few_groups: bool = False
+) -> DataFrame:
     """Exact median of ``value`` per group of ``keys``: ``keys..., median``.
 
     Null values are ignored; groups without values are absent. Groups with at
     most ``max_exact`` values use Spark's exact ``median`` aggregate, whose
     per-group state is then bounded by ``max_exact``; larger groups are found
-    by rank selection with brackets.
+    by rank selection with brackets. Set ``few_groups`` where the keys have few
+    possible values (such as the hours of a day): tables with a row per group are
+    then broadcast, so rows are never moved to one task per group.
     """
+    small = F.broadcast if few_groups else _as_is
     values = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     if largest_group(values, keys, "_x") <= max_exact:
         return values.groupBy(*keys).agg(F.median("_x").alias("median"))
     checkpoint_dir(df.sparkSession)
     counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     large = counts.where(F.col("_n") > max_exact)
-    small = values.join(counts.where(F.col("_n") <= max_exact).select(*keys), keys)
-    small_medians = small.groupBy(*keys).agg(F.median("_x").alias("median"))
+    light = values.join(small(counts.where(F.col("_n") <= max_exact).select(*keys)), keys)
+    small_medians = light.groupBy(*keys).agg(F.median("_x").alias("median"))
     lower = F.floor((F.col("_n") - 1) / 2).cast("long")
     upper = F.floor(F.col("_n") / 2).cast("long")
     targets = large.select(*keys, "_n", F.explode(F.array_distinct(F.array(lower, upper))).alias("_r"))
-    chosen = _select_ranks(values.join(large.select(*keys), keys), keys, targets, max_exact)
+    chosen = _select_ranks(values.join(small(large.select(*keys)), keys), keys, targets, max_exact, small)
     a = large.select(*keys, lower.alias("_r")).join(chosen, [*keys, "_r"]).select(*keys, F.col("_v").alias("_a"))
     b = large.select(*keys, upper.alias("_r")).join(chosen, [*keys, "_r"]).select(*keys, F.col("_v").alias("_b"))
     large_medians = a.join(b, keys).select(*keys, ((F.col("_a") + F.col("_b")) / F.lit(2.0)).alias("median"))

@@ -10,14 +10,25 @@ jobs read the stored copy.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.calendar import DEFAULT_TZ, with_local_calendar
-from gaugeflow.operators import anomalies, peaks, periods, profiles, quality, rollups, training
+from gaugeflow.functions.calendar import DEFAULT_TZ, local_date, with_local_calendar
+from gaugeflow.operators import (
+    anomalies,
+    forecast_checks,
+    incidents,
+    peaks,
+    periods,
+    profiles,
+    quality,
+    rollups,
+    training,
+)
 from gaugeflow.operators import samples as sample_ops
-from gaugeflow.plans import ingest, merge, store
+from gaugeflow.plans import ingest, merge, served_set, store
 from gaugeflow.session import use_utc
 from gaugeflow.sources import exports
 from gaugeflow.sources.tables import read_table
@@ -158,6 +169,20 @@ def anomaly_days(
     return anomalies.anomaly_days(with_local_calendar(scored.drop("hour", "dow_num"), tz))
 
 
+def anomaly_incidents(
+    spark: SparkSession, base_dir: str, threshold: float = 6.0, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Anomalies grouped into incidents, with the number of other metrics affected at the time."""
+    return incidents.anomaly_incidents(robust_zscore(spark, base_dir, threshold, tz), tz=tz)
+
+
+def pooled_hour_report(
+    spark: SparkSession, base_dir: str, threshold: float = 6.0, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Typical flow, spread and anomalies of each local hour over all metrics together."""
+    return anomalies.pooled_hour_report(calendar_flow(spark, base_dir, tz), threshold)
+
+
 def events_as_readings(events: DataFrame) -> DataFrame:
     """Treat each event type of the shared events table as a gauge.
 
@@ -606,6 +631,25 @@ def export_overlap_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.overlap_conflicts(cells)
 
 
+def combined_samples(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """One sample table from the push feed and the exports, each filling the other's gaps.
+
+    Writes the table, partitioned by local date.
+    """
+
+    def build(path: str) -> str:
+        combined = sample_ops.combined_samples(
+            samples(spark, base_dir),
+            stored_export_samples(spark, base_dir),
+            read_table(spark, base_dir, "gauge_series"),
+            tz,
+        )
+        return store.write_samples(combined, path, tz)
+
+    table = store.rebuilt(spark, base_dir, "combined_samples", build, ("export_files", *store.SAMPLE_SOURCES), tz)
+    return table.drop(store.PARTITION_COLUMN)
+
+
 # ---------------------------------------------------------------------------
 # Hourly training set, backtests and forecasts
 # ---------------------------------------------------------------------------
@@ -643,10 +687,14 @@ def _hourly_and_folds(spark: SparkSession, base_dir: str):
     Both are small (one row per metric and hour), and a reliable checkpoint in
     the shared folder keeps every later fit and join from re-deriving them.
     """
+    return _with_folds(hourly_training_set(spark, base_dir))
+
+
+def _with_folds(hourly: DataFrame):
     from gaugeflow.session import checkpoint_dir
 
-    checkpoint_dir(spark)
-    hourly = hourly_training_set(spark, base_dir).checkpoint(eager=True)
+    checkpoint_dir(hourly.sparkSession)
+    hourly = hourly.checkpoint(eager=True)
     return hourly, training.walk_forward_folds(hourly).checkpoint(eager=True)
 
 
@@ -718,11 +766,15 @@ def forecast_baseline(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ)
 
 
 def _write_forecast(spark: SparkSession, base_dir: str, tz: str, path: str) -> str:
-    hourly, folds = _hourly_and_folds(spark, base_dir)
+    _baseline_forecast(hourly_training_set(spark, base_dir), tz).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def _baseline_forecast(hourly: DataFrame, tz: str) -> DataFrame:
+    hourly, folds = _with_folds(hourly)
     fit = training.baseline_fit(hourly, folds, tz)
     band = training.baseline_residual_spread(hourly, folds, fit, tz)
-    training.forecast_baseline(hourly, folds, fit, band, tz).write.mode("errorifexists").parquet(path)
-    return path
+    return training.forecast_baseline(hourly, folds, fit, band, tz)
 
 
 def forecast_horizon(spark: SparkSession, base_dir: str, hours_ahead: int = 24) -> DataFrame:
@@ -750,6 +802,75 @@ def forecast_recursive_ridge(spark: SparkSession, base_dir: str, tz: str = DEFAU
     return training.forecast_recursive_ridge(hourly, folds, coefs, band, tz)
 
 
+def forecast_heldout_band(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """48-hour ridge forecast on the flow of exactly a day before, with a band from unseen hours."""
+    hourly, folds = _with_folds(training.with_flow_a_day_before(hourly_training_set(spark, base_dir)))
+    spread = training.heldout_spread(training.ridge_backtest(hourly, folds, tz)).checkpoint(eager=True)
+    coefs = training.ridge_final(hourly, folds, tz).checkpoint(eager=True)
+    forecast = training.forecast_recursive_ridge(hourly, folds, coefs, spread, tz)
+    return forecast.join(spread.select("metric", "heldout_std"), "metric")
+
+
+def forecast_accuracy_after_the_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of stored forecasts per metric and hours ahead, by the samples that came since."""
+    actual = training.hourly_flow(sample_ops.valid_flow(_sample_rows(spark, base_dir)))
+    return forecast_checks.forecast_accuracy(read_table(spark, base_dir, "stored_forecasts"), actual)
+
+
+# ---------------------------------------------------------------------------
+# Tables served together
+# ---------------------------------------------------------------------------
+
+
+def _served_members(spark: SparkSession, base_dir: str, tz: str) -> list[served_set.Member]:
+    readings = store.source_state(spark, base_dir, store.SAMPLE_SOURCES, tz)
+    training_state = store.source_state(spark, base_dir, TRAINING_SOURCES, tz)
+
+    def data(_) -> DataFrame:
+        rows = sample_ops.datapoint_samples(
+            read_table(spark, base_dir, "datapoints"), read_table(spark, base_dir, "gauge_series"), tz
+        )
+        return rows.withColumn(store.PARTITION_COLUMN, local_date("timestamp", tz))
+
+    def forecast(tables) -> DataFrame:
+        flow = sample_ops.valid_flow(tables["data"])
+        return _baseline_forecast(training.hourly_training_set(flow, _windows(spark, base_dir)), tz)
+
+    member = served_set.Member
+    return [
+        member("data", readings, data, lambda rows, path: store.write_samples(rows, path, tz, mode="overwrite")),
+        member("by_minute", readings, lambda tables: rollups.rollup(tables["data"], "minute")),
+        member("by_hour", readings, lambda tables: rollups.rollup(tables["data"], "hour")),
+        member("summary", readings, lambda tables: rollups.metric_summary(tables["data"])),
+        member("forecast", training_state, forecast),
+    ]
+
+
+def served_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The tables that the last complete :func:`refresh_store` left, without reading any source."""
+    use_utc(spark)
+    return served_set.read_set(spark, store.session_table(spark, base_dir, "served"))
+
+
+def refresh_store(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Bring samples, rollups, summary and forecast up to date together; report what is stored.
+
+    Readers (:func:`served_tables`) see either the complete old set or the complete new one.
+    """
+    use_utc(spark)
+    root = store.session_table(spark, base_dir, "served")
+    reports = []
+    for name, table in served_set.refresh_set(spark, root, _served_members(spark, base_dir, tz)).items():
+        time = F.col("timestamp") if "timestamp" in table.columns else F.lit(None).cast("timestamp")
+        counts = table.groupBy("metric").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min(time).alias("first_timestamp"),
+            F.max(time).alias("last_timestamp"),
+        )
+        reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # ---------------------------------------------------------------------------
 # Incremental merges
 # ---------------------------------------------------------------------------

@@ -206,6 +206,57 @@ def anomaly_digest(
     )
 
 
+def pooled_hour_report(
+    flow: DataFrame, threshold: float = DEFAULT_THRESHOLD, max_exact: int = MAX_EXACT
+) -> DataFrame:
+    """Each local hour of day over all metrics together: typical flow, spread and anomalies.
+
+    ``flow`` holds valid-flow samples with a local ``hour``. Samples are scored
+    as in :func:`robust_zscore`, but against the hour of all metrics. There are
+    always 24 rows. The 24 groups hold all samples between them, so their
+    medians are narrowed down in several passes and no group is gathered.
+    """
+    threshold = check_threshold(threshold)
+    rows = flow.select("metric", "timestamp", "hour", "net_flow")
+    medians = grouped_median(rows, ["hour"], "net_flow", max_exact, few_groups=True)
+    medians = F.broadcast(medians.withColumnRenamed("median", "hour_median"))
+    centred = rows.join(medians, "hour").withColumn("_off", F.col("net_flow") - F.col("hour_median"))
+    spreads = grouped_median(centred.withColumn("_abs", F.abs("_off")), ["hour"], "_abs", max_exact, few_groups=True)
+    spreads = F.broadcast(spreads.withColumnRenamed("median", "hour_mad"))
+    z = F.when(F.col("hour_mad") != 0, F.col("_off") / (F.lit(MAD_SCALE) * F.col("hour_mad")))
+    scored = centred.join(spreads, "hour").withColumn("z", z)
+    anomaly = F.abs("z") > F.lit(threshold)
+    # The least of these is the strongest anomaly, ties by earlier time and then by metric.
+    strongest = F.struct((-F.abs("z")).alias("rank"), "timestamp", "metric", "z")
+    # Metrics are counted as groups, which needs no set of their names.
+    per_metric = scored.groupBy("hour", "metric", "hour_median", "hour_mad").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("net_flow").alias("flow"),
+        F.count_if(anomaly).alias("n_anomalies"),
+        F.min(F.when(anomaly, strongest)).alias("top"),
+    )
+    hours = per_metric.groupBy("hour", "hour_median", "hour_mad").agg(
+        F.sum("n").alias("n_samples"),
+        F.count(F.lit(1)).alias("n_metrics"),
+        (F.sum("flow") / F.sum("n")).alias("avg_net_flow"),
+        F.sum("n_anomalies").alias("n_anomalies"),
+        F.min("top").alias("top"),
+    )
+    every = flow.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    filled = every.join(hours, "hour", "left")
+    return filled.select(
+        "hour",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_samples", "n_metrics")],
+        F.coalesce("avg_net_flow", F.lit(0.0)).alias("avg_net_flow"),
+        "hour_median",
+        "hour_mad",
+        F.coalesce("n_anomalies", F.lit(0)).alias("n_anomalies"),
+        F.col("top.metric").alias("top_metric"),
+        F.col("top.timestamp").alias("top_timestamp"),
+        F.col("top.z").alias("top_z"),
+    )
+
+
 def _scored_sql(flow_sql: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     return f"""
 WITH f AS ({flow_sql}),
@@ -249,6 +300,24 @@ def _calendar_flow_sql() -> str:
 ROBUST_ZSCORE_SQL = _scored_sql(_calendar_flow_sql())
 TOP_ANOMALIES_SQL = _top_sql(ROBUST_ZSCORE_SQL, 15)
 
+POOLED_HOUR_REPORT_SQL = f"""
+WITH f AS ({_calendar_flow_sql()}),
+m AS (SELECT hour, median(net_flow) AS hour_median FROM f GROUP BY hour),
+d AS (SELECT hour, median(abs(net_flow - hour_median)) AS hour_mad FROM f JOIN m USING (hour) GROUP BY hour),
+z AS (
+  SELECT f.*, hour_median, hour_mad,
+         CASE WHEN hour_mad <> 0 THEN (net_flow - hour_median) / (1.4826 * hour_mad) END AS z
+  FROM f JOIN m USING (hour) JOIN d USING (hour)
+),
+t AS (SELECT * FROM z WHERE abs(z) > 6
+      QUALIFY row_number() OVER (PARTITION BY hour ORDER BY abs(z) DESC, timestamp, metric) = 1)
+SELECT h.range::INTEGER AS hour, count(z.metric) AS n_samples, count(DISTINCT z.metric) AS n_metrics,
+       coalesce(avg(z.net_flow), 0) AS avg_net_flow, any_value(z.hour_median) AS hour_median,
+       any_value(z.hour_mad) AS hour_mad, count(*) FILTER (WHERE abs(z.z) > 6) AS n_anomalies,
+       any_value(t.metric) AS top_metric, any_value(t.timestamp) AS top_timestamp, any_value(t.z) AS top_z
+FROM range(24) h LEFT JOIN z ON z.hour = h.range LEFT JOIN t ON t.hour = h.range GROUP BY h.range
+"""
+
 ANOMALY_COUNTS_SQL = f"""
 WITH z AS ({ROBUST_ZSCORE_SQL})
 SELECT metric, count(*) AS total_points, count(*) FILTER (WHERE is_anomaly) AS n_anomalies,

@@ -24,7 +24,7 @@ joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import DEFAULT_TZ, local_date
@@ -78,6 +78,7 @@ def derive_samples(
     tz: str = DEFAULT_TZ,
     prior_days: DataFrame | None = None,
     keep_origin: bool = False,
+    per_key: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Keep one reading per ``(metric, timestamp)`` and add rates of change.
 
@@ -90,8 +91,10 @@ def derive_samples(
     :func:`day_index`) supplies the last sample of dates that are not being
     recomputed, so a subset of dates can be rebuilt on its own. With
     ``keep_origin`` the result also carries ``local_date`` and an ``origin``
-    struct of the winning reading's ``order_by`` values.
+    struct of the winning reading's ``order_by`` values. ``per_key`` names further
+    aggregates over all readings of a key; they become columns of the result.
     """
+    per_key = per_key or {}
     day = "local_date"
     order = F.struct(*order_by)
     # Copies of a reading collapse in the map-side partial aggregate, so even a
@@ -99,7 +102,9 @@ def derive_samples(
     # one partial row per task.
     kept = readings.where(F.col("metric").isNotNull() & F.col("timestamp").isNotNull())
     kept = kept.groupBy("metric", "timestamp").agg(
-        F.min_by("value", order).alias("value"), F.min(order).alias("origin")
+        F.min_by("value", order).alias("value"),
+        F.min(order).alias("origin"),
+        *[column.alias(name) for name, column in per_key.items()],
     ).withColumn(day, local_date("timestamp", tz))
     w_kept = Window.partitionBy("metric", day).orderBy("timestamp")
     within = kept.withColumns(
@@ -145,7 +150,7 @@ def derive_samples(
     first_in_day = F.col("_prev_ts").isNull()
     prev_ts = F.when(first_in_day, F.col("_carry_ts")).otherwise(F.col("_prev_ts"))
     prev_value = F.when(first_in_day, F.col("_carry_value")).otherwise(F.col("_prev_value"))
-    extra = [day, "origin"] if keep_origin else []
+    extra = [*([day, "origin"] if keep_origin else []), *per_key]
     return with_flow_columns(
         joined.select(
             "metric",
@@ -233,6 +238,30 @@ def datapoint_samples(
     )
 
 
+def combined_samples(
+    feed: DataFrame, exported: DataFrame, gauge_series: DataFrame | None, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """One sample table from two: the push feed's and the chart exports'.
+
+    Every instant found in either is kept once, with the exported value where
+    both have it. ``source`` tells who delivered it (``feed``, ``export`` or
+    ``both``) and ``is_conflict`` whether two values differ. Rates are derived
+    anew over the combined rows, so a gap that the other source fills is none.
+    """
+    columns = ["metric", "timestamp", "value"]
+    readings = exported.select(*columns, F.lit(0).alias("place")).unionByName(
+        feed.select(*columns, F.lit(1).alias("place"))
+    )
+    source = F.when(F.max("place") == 0, "export").when(F.min("place") == 1, "feed").otherwise("both")
+    return derive_samples(
+        readings,
+        ["place"],
+        series_intervals(gauge_series) if gauge_series is not None else None,
+        tz=tz,
+        per_key={"source": source, "is_conflict": F.max("value") > F.min("value")},
+    )
+
+
 def valid_flow(samples: DataFrame) -> DataFrame:
     """Samples that have a rate of change, the input of every calendar query."""
     return samples.where(F.col("net_flow").isNotNull())

@@ -120,6 +120,20 @@ def hourly_training_set(flow: DataFrame, windows: DataFrame | None) -> DataFrame
     return hourly.withColumn("net_flow_lag_24h", F.lag("net_flow", LAG_ROWS).over(w))
 
 
+def with_flow_a_day_before(hourly: DataFrame) -> DataFrame:
+    """Replace the lag by the flow of exactly 24 hours earlier, null where that hour is missing.
+
+    The lag of :func:`hourly_training_set` counts rows, so after missing hours it
+    comes from another time of day.
+    """
+    earlier = hourly.select(
+        "metric", (F.col("timestamp") + F.expr("INTERVAL 24 HOURS")).alias("timestamp"), F.col("net_flow").alias("_lag")
+    )
+    return hourly.join(earlier, ["metric", "timestamp"], "left").select(
+        "metric", "timestamp", "net_flow", F.col("_lag").alias("net_flow_lag_24h")
+    )
+
+
 def calendar_features(hourly: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """The ten calendar features and the lag of every hourly row, in model order."""
     feats = calendar_feature_columns("timestamp", tz)
@@ -222,9 +236,10 @@ def baseline_predict(
     )
 
 
-def _r2(actual: Column, error: Column) -> Column:
+def r_squared(actual: Column, error: Column) -> Column:
+    """Share of the variance of ``actual`` that is explained; rows with null columns don't count."""
     sse = F.sum(error * error)
-    sst = F.var_pop(actual) * F.count(F.lit(1))
+    sst = F.var_pop(actual) * F.count(error)
     return F.when(sst == 0, F.when(F.max(F.abs(error)) == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(
         F.lit(1.0) - sse / sst
     )
@@ -236,7 +251,7 @@ def fold_metrics(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("metric", "fold").agg(
         F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
-        _r2(F.col("actual"), e).alias("r2"),
+        r_squared(F.col("actual"), e).alias("r2"),
         F.count(F.lit(1)).alias("n_test"),
     )
 
@@ -433,6 +448,15 @@ def ridge_residual_spread(hourly: DataFrame, folds: DataFrame, coefs: DataFrame,
     return spread(pred.select("metric", (F.col("net_flow") - F.col("predicted")).alias("residual")))
 
 
+def heldout_spread(predictions: DataFrame) -> DataFrame:
+    """``metric, heldout_std, band`` from errors on hours that the models had not seen.
+
+    The deviation is taken over the test rows of all folds and rounded to 3 decimals.
+    """
+    errors = predictions.groupBy("metric").agg(round_even(F.stddev_pop("error"), 3).alias("heldout_std"))
+    return errors.withColumn("band", F.lit(BAND_Z) * F.col("heldout_std"))
+
+
 def leaderboard(fold_scores: DataFrame) -> DataFrame:
     """Averaged fold scores per metric and model, skill against the baseline, winner.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,15 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears at once and whole; one that exists already is an error."""
+    where, fs = _on(spark, path)
+    draft = f"{where.getParent()}/.{uuid.uuid4().hex}"
+    touch(spark, draft, text)
+    if fs.exists(where) or not fs.rename(_on(spark, draft)[0], where):
+        raise FileExistsError(f"{path} was written by another run")
+
+
 def text_of(spark: SparkSession, path: str) -> str | None:
     """Content of a small marker file, or None when there is none."""
     where, fs = _on(spark, path)

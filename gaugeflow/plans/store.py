@@ -47,10 +47,10 @@ def write_samples(
     Rows are first brought together by date, a busy date split over several
     tasks, so there are few files per date. Inside each they are sorted by metric
     and time, so Parquet min/max statistics let readers skip row groups.
-    An ``origin`` column (which reading won each key) is kept when present,
-    so later batches can be merged in.
+    Further columns are kept, such as ``origin`` (which reading won each key),
+    with which later batches can be merged in.
     """
-    extra = ["origin"] if "origin" in samples.columns else []
+    extra = [c for c in samples.columns if c not in (*SAMPLE_COLUMNS, PARTITION_COLUMN)]
     if PARTITION_COLUMN not in samples.columns:
         samples = samples.withColumn(PARTITION_COLUMN, local_date("timestamp", tz))
     (
@@ -84,11 +84,15 @@ def new_version(spark: SparkSession, base_dir: str, name: str) -> str:
     return session_table(spark, base_dir, name, "v-" + uuid.uuid4().hex[:10])
 
 
+def source_state(spark: SparkSession, base_dir: str, sources=SAMPLE_SOURCES, options: str = "") -> str:
+    """A short text that changes with the files of the source tables and with the options."""
+    state = [files.fingerprint(spark, table_location(base_dir, table)) for table in sources]
+    return hashlib.sha256(repr((TABLE_FORMAT, state, options)).encode("utf-8")).hexdigest()[:20]
+
+
 def pointer(spark: SparkSession, base_dir: str, name: str, sources=SAMPLE_SOURCES, options: str = "") -> str:
     """Path of the pointer to table ``name`` for the present state of its sources."""
-    state = [files.fingerprint(spark, table_location(base_dir, table)) for table in sources]
-    digest = hashlib.sha256(repr((TABLE_FORMAT, state, options)).encode("utf-8")).hexdigest()[:20]
-    return session_table(spark, base_dir, name, f"current-{digest}")
+    return session_table(spark, base_dir, name, f"current-{source_state(spark, base_dir, sources, options)}")
 
 
 def remember(spark: SparkSession, where: str, path: str) -> None:

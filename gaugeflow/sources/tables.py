@@ -55,6 +55,18 @@ OUTLIER_WINDOWS = T.StructType(
     ]
 )
 
+STORED_FORECASTS = T.StructType(
+    [
+        T.StructField("forecast_id", T.LongType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("issued_at", T.TimestampType()),
+        T.StructField("target_hour", T.TimestampType()),
+        T.StructField("pred_net_flow", T.DoubleType()),
+        T.StructField("pred_net_flow_low", T.DoubleType()),
+        T.StructField("pred_net_flow_high", T.DoubleType()),
+    ]
+)
+
 EVENTS = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -71,6 +83,7 @@ SCHEMAS = {
     "datapoints": DATAPOINTS,
     "export_files": EXPORT_FILES,
     "outlier_windows": OUTLIER_WINDOWS,
+    "stored_forecasts": STORED_FORECASTS,
     "events": EVENTS,
 }
 

@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeflow.functions.calendar import DEFAULT_TZ, with_local_calendar
+from gaugeflow.functions.calendar import DEFAULT_TZ, local_date, with_local_calendar
 from gaugeflow.operators import anomalies
+from gaugeflow.operators.forecast_checks import held_against_forecast
 from gaugeflow.operators.samples import DATAPOINT_ORDER, readings_from_datapoints, valid_flow
+from gaugeflow.operators.training import hourly_flow
 from gaugeflow.plans import merge
 from gaugeflow.plans.merge import Hook
 from gaugeflow.plans.store import PARTITION_COLUMN
@@ -34,6 +36,10 @@ ALERT_SCHEMA = (
     "metric STRING, timestamp TIMESTAMP, net_flow DOUBLE, hour INT, hour_median DOUBLE, hour_mad DOUBLE, "
     "z_robust DOUBLE, is_anomaly BOOLEAN, direction STRING, local_date DATE"
 )
+FORECAST_ALERT_SCHEMA = (
+    "metric STRING, target_hour TIMESTAMP, actual DOUBLE, pred_net_flow DOUBLE, pred_net_flow_low DOUBLE, "
+    "pred_net_flow_high DOUBLE, direction STRING, excess DOUBLE, local_date DATE"
+)
 
 
 def read_datapoint_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -177,6 +183,31 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path).drop(PARTITION_COLUMN)
 
 
+def forecast_alert_hook(table_path: str, alerts_path: str, forecasts: DataFrame, tz: str = DEFAULT_TZ) -> Hook:
+    """Hold every hour of the rewritten partitions against its forecast.
+
+    ``forecasts`` is the result of
+    :func:`gaugeflow.operators.forecast_checks.current_forecasts`. Hours inside
+    their band are written too: a partition is only replaced by one with rows,
+    so an alert that a late reading refutes has to be overwritten by its
+    all-clear. :func:`read_forecast_alerts` leaves those out. Hours must lie
+    within one local date, as they do in zones that are whole hours from UTC.
+    """
+
+    def refresh(spark: SparkSession, touched: list[dt.date]) -> None:
+        actual = hourly_flow(valid_flow(_touched_rows(spark, table_path, touched)))
+        checked = held_against_forecast(actual, forecasts)
+        _overwrite_partitions(checked.withColumn(PARTITION_COLUMN, local_date("target_hour", tz)), alerts_path)
+
+    return refresh
+
+
+def read_forecast_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The hours whose flow is outside its band by all readings merged so far."""
+    checked = spark.read.schema(FORECAST_ALERT_SCHEMA).parquet(alerts_path)
+    return checked.where(F.col("direction").isNotNull()).drop(PARTITION_COLUMN)
+
+
 def daily_coverage_hook(table_path: str, coverage_path: str, intervals: DataFrame | None, tz: str = DEFAULT_TZ) -> Hook:
     """Refresh the daily coverage report of every rewritten date partition.
 

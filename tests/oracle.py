@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["gauge_series", "datapoints", "export_files", "outlier_windows", "events"]
+TABLES = ["gauge_series", "datapoints", "export_files", "outlier_windows", "stored_forecasts", "events"]
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
