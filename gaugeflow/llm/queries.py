@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm import chat_format
 from gaugeflow.llm.common import read_table
+from gaugeflow.llm.importance import draw_by_importance
 from gaugeflow.llm.jaccard_join import near_duplicates
 from gaugeflow.llm.main_text import main_text
 from gaugeflow.llm.mixing import mixing_plan
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality import judge_quality
+from gaugeflow.llm.secret_scan import find_secrets
 from gaugeflow.llm.sharding import shard_of, shuffle_into_shards
 from gaugeflow.llm.substring_dedup import remove_repeated_passages
 from gaugeflow.llm.token_counts import count_tokens
@@ -120,3 +122,21 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = main_text(read_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets lie in every document, and how many there are of each known form."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    counts = [
+        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in ("assign", "access", "hex")
+    ]
+    digest = F.sha2(listed(known).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the tenth that is drawn for it."""
+    return draw_by_importance(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
