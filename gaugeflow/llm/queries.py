@@ -129,8 +129,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = find_secrets(read_table(spark, folder, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     known = F.filter("secrets", lambda s: s["kind"] != "random")
+    kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        (F.size("secrets") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
         for kind in ("assign", "access", "hex")
     ]
     digest = F.sha2(listed(known).cast("binary"), 256)
