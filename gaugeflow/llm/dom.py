@@ -31,6 +31,7 @@ TAG_GROUPS = (
     {"h1", "h2", "h3", "h4", "h5", "h6"}, {"p", "blockquote", "pre"}, {"ul", "ol", "dl"}, {"li", "dt", "dd"},
     {"table", "tbody", "tr", "td", "th"}, {"body", "html"},
 )
+_PARTS = TAG_GROUPS[7] | TAG_GROUPS[8]
 #: Words found in class, id and role attributes, by what they tend to mark.
 TOKEN_GROUPS = (
     {"content", "article", "post", "entry", "story", "main", "text", "body", "prose"},
@@ -44,7 +45,7 @@ TOKEN_GROUPS = (
 )
 _GROUP_OF = {t: i for i, group in enumerate(TOKEN_GROUPS) for t in group}
 _TAG_OF = {t: i for i, group in enumerate(TAG_GROUPS) for t in group}
-_FIGURES = 11
+_FIGURES = 14
 _OWN = len(TAG_GROUPS) + len(TOKEN_GROUPS)
 N_FEATURES = _FIGURES + 2 * _OWN
 
@@ -141,7 +142,7 @@ class Page(HTMLParser):
                 self._linked += len(data)
 
     def features(self) -> np.ndarray:
-        """One row per element: subtree density, depth, siblings, and the tag and attribute words of it and its parent."""
+        """One row per element: subtree density, depth, siblings, and the tag and attribute words of it and of all above it."""
         n = len(self.tags)
         parents = np.array(self.parents)
         sums = np.zeros((n, 4))  # characters, linked characters, blocks, sentence marks
@@ -153,6 +154,11 @@ class Page(HTMLParser):
             depth[i] = depth[parents[i]] + 1
             place[i] = siblings[parents[i]]
             siblings[parents[i]] += 1
+        bare = sums[:, 0].copy()  # characters in no element within this one
+        near = bare.copy()  # and those in the paragraphs and headings right below it
+        for i in range(1, n):
+            if self.tags[i] in _PARTS:
+                near[parents[i]] += bare[i]
         for i in range(n - 1, 0, -1):
             sums[parents[i]] += sums[i]
         chars, linked, blocks, marks = sums.T
@@ -160,7 +166,8 @@ class Page(HTMLParser):
         rows = np.zeros((n, N_FEATURES))
         rows[:, :_FIGURES] = np.column_stack(
             [depth, np.log1p(chars), chars / some[0], linked / some, np.log1p(blocks), chars / np.maximum(blocks, 1),
-             marks / some, siblings[parents], place / np.maximum(siblings[parents], 1), chars / some[parents], siblings]
+             marks / some, siblings[parents], place / np.maximum(siblings[parents], 1), chars / some[parents], siblings,
+             np.log1p(bare), bare / some, near / some]
         )
         own = rows[:, _FIGURES : _FIGURES + _OWN]
         for i, (tag, groups) in enumerate(zip(self.tags, self.marks, strict=True)):
@@ -168,5 +175,7 @@ class Page(HTMLParser):
                 own[i, _TAG_OF[tag]] = 1
             for g in groups:
                 own[i, len(TAG_GROUPS) + g] = 1
-        rows[:, _FIGURES + _OWN :] = own[parents]
+        above = rows[:, _FIGURES + _OWN :]
+        for i in range(1, n):
+            above[i] = np.maximum(above[parents[i]], own[parents[i]])
         return rows

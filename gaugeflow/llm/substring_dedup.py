@@ -77,7 +77,8 @@ def remove_repeated_passages(
     their own, so identical rows lose everything from ``width`` words on.
     """
     base = docs.drop("n_words", "n_removed")
-    base = base.withColumn("_row_key", F.xxhash64(*base.columns))
+    # The hash skips nulls, so where they are is hashed too.
+    base = base.withColumn("_row_key", F.xxhash64(*base.columns, *(F.isnull(c) for c in base.columns)))
     texts = base.select(F.col(text_col).alias("text"), F.col("_row_key").alias("row_key"))
 
     def anchor_items(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -125,7 +126,7 @@ def remove_repeated_passages(
         .withColumn("places", F.count("*").over(W.partitionBy("high", "low")))
         .filter("known or places > 1")
         .groupBy(F.col("row_key").alias("_row_key"))
-        .agg(F.collect_list("start").alias("_starts"))
+        .agg(F.collect_set("start").alias("_starts"))  # equal rows have equal starts
     )
     joined = base.join(repeated, "_row_key", "left").drop("_row_key")
     added = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]

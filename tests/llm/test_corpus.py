@@ -17,6 +17,7 @@ from gaugeflow.llm.dom import Page
 from gaugeflow.llm.jaccard_join import near_duplicates
 from gaugeflow.llm.main_text import decode, is_main, main_text, train_trees
 from gaugeflow.llm.mixing import mix_sources, mixing_plan
+from gaugeflow.llm import overlap_search
 from gaugeflow.llm.overlap_search import link_sets
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality import judge_quality
@@ -63,6 +64,26 @@ def test_link_sets_in_crowded_lists():
                 assert root[a] == root[b]
 
 
+@pytest.mark.parametrize("long", [2, 100])
+def test_link_sets_with_long_lists(monkeypatch, long):
+    """Near copies on both sides of the limit, with most lists looked up or merged late."""
+    monkeypatch.setattr(overlap_search, "_LONG", long)
+    monkeypatch.setattr(overlap_search, "_CHECKED", 5)
+    rng = np.random.default_rng(2)
+    base = np.arange(100)
+    sets = [np.union1d(rng.choice(base, 100 - int(cut), False), 1000 * i + np.arange(cut)) for i, cut in enumerate(rng.integers(4, 16, 250), 1)]
+    root = link_sets(sets, 80)
+    expected = list(range(250))
+    for a in range(250):
+        for b in range(a):
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared) and expected[a] != expected[b]:
+                old, new = expected[a], expected[b]
+                expected = [new if x == old else x for x in expected]
+    same = lambda labels: {tuple(i for i, x in enumerate(labels) if x == y) for y in labels}
+    assert same(root.tolist()) == same(expected) and 1 < len(set(expected)) < 250
+
+
 @pytest.mark.parametrize("width", [1, 2, 35, 50])
 def test_repeated_passages(docs, width):
     got = {r.doc_id: brute.words(r.text) for r in remove_repeated_passages(docs, width).collect()}
@@ -211,6 +232,34 @@ def test_main_text_of_pages_without_optional_tags(spark):
     assert texts == {1: f"{said}\n{said}", 2: f"{said} So a=b holds."}
 
 
+SAYING = "The harbour was quiet that morning, and only two boats had come in. "
+LINES = [SAYING.strip(), (SAYING * 3).strip(), (SAYING * 52).strip()]
+PLAIN_PAGES = {
+    f"<body><ul class=menu><li><a href=x>Home</a><li><a href=y>News</a></ul><div><p>{LINES[1]}</p><p>{LINES[0]}</p></div><footer>Copyright 2024</footer>": [1, 0],
+    f"<body><p>{LINES[0]}</p><p>{LINES[1]}</p>": [0, 1],
+    f"<body><nav><a href=x>Home</a> <a href=y>News</a></nav>{LINES[2]}<footer>Imprint</footer>": [2],
+    f"<p>{LINES[0]}</p>": [0],
+    LINES[0]: [0],
+    f"<body><div id=wrap><div class=top><a href=x>Home</a></div><div><p>{LINES[1]}</p></div><div class=footer>Imprint</div></div>": [1],
+    f"<nav><a href=x>Home</a></nav><article><p>{LINES[1]}</p><figure><img src=a><figcaption>{LINES[0]}</figcaption></figure><p>{LINES[1]}</p></article>": [1, 0, 1],
+    "<body><nav><a href=x>Home</a> <a href=y>News</a></nav><footer>Imprint</footer>": [],
+}
+
+
+def test_main_text_of_short_and_unmarked_pages(spark):
+    rows = spark.createDataFrame(list(enumerate(PLAIN_PAGES)), "page_id int, html string")
+    texts = {r.page_id: r.text for r in main_text(rows, train_trees(spark)).collect()}
+    assert [texts[i] for i in range(len(PLAIN_PAGES))] == ["\n".join(LINES[i] for i in kept) for kept in PLAIN_PAGES.values()]
+
+
+def test_equal_rows_and_nulls_in_passage_removal(spark):
+    """Many copies of one row cost no more than other rows; rows that differ in their nulls alone are told apart."""
+    passage = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, passage, None), (1, None, passage)] + [(2, passage, "x")] * 3000
+    cut = remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string, note string"), 50).collect()
+    assert len(cut) == 3002 and {(r.doc_id, r.text, r.n_removed) for r in cut} == {(1, "", 80), (1, None, 0), (2, "", 80)}
+
+
 def test_text_outside_blocks_is_an_element_to_score():
     page = Page("<title>T</title>Some <b>loose</b> text.<div>More.</div>")
     assert [(page.tags[node], text) for node, text, _ in page.blocks] == [("p", "Some loose text."), ("div", "More.")]
