@@ -1,18 +1,19 @@
-"""Merging new readings into a stored sample table, one date partition at a time.
+"""Merging new readings into a stored sample table, one small partition at a time.
 
-A stored sample table is partitioned by local date and carries, per row, the
+A merged sample table is partitioned by local date and, below it, by *bucket*: a
+hash of the metric deals the series into a fixed number of them. So one late
+reading rewrites its bucket of a date, not all series of that date. Each row carries the
 ``origin`` of the reading that won its ``(metric, timestamp)`` key (arrival
 time and id for the push feed; file, line and field for exports). Next to it
-sits a tiny *day index*: per metric and date, the first and last instant and
+sits a tiny *day index* with the same partitions: per metric and date, the first and last instant and
 the last value.
 
 Merging a batch of readings:
 
 1. keep the batch's best reading per key and compare it with the stored winner
-   of the same key (a join restricted to the batch's dates, so only those
-   partitions are read); a key changes when it is new or its reading precedes
+   of the same key (only the partitions that the batch falls into are read); a key changes when it is new or its reading precedes
    the stored one in the source order;
-2. the dates to rewrite are the dates of changed keys plus, per metric, the
+2. the partitions to rewrite are those of changed keys plus, per metric, that of the
    next date holding a sample (its first sample may follow a changed key);
 3. those partitions are rebuilt from their stored rows plus the batch rows,
    with predecessors of each date's first sample taken from the day index;
@@ -37,7 +38,7 @@ import datetime as dt
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import DEFAULT_TZ, local_date
@@ -53,6 +54,11 @@ from gaugeflow.session import checkpoint_dir
 
 DAY_INDEX_SUFFIX = "_days"
 PENDING_SUFFIX = "_pending"
+BUCKETS_SUFFIX = "_buckets"
+BUCKET_COLUMN = "series_bucket"
+PARTITIONS = [PARTITION_COLUMN, BUCKET_COLUMN]
+#: Buckets of a new table. More of them make smaller rewrites for many series, and more files.
+SERIES_BUCKETS = 8
 
 # Refreshes a derived table for the rewritten dates.
 Hook = Callable[[SparkSession, list[dt.date]], None]
@@ -62,20 +68,43 @@ def index_path(table_path: str) -> str:
     return table_path.rstrip("/") + DAY_INDEX_SUFFIX
 
 
+def _bucket_count(spark: SparkSession, table_path: str, wanted: int) -> int:
+    """Buckets of the table, which never change once it has been begun."""
+    where = table_path.rstrip("/") + BUCKETS_SUFFIX
+    known = files.text_of(spark, where)
+    if not known:
+        files.touch(spark, where, str(wanted))
+    return int(known or wanted)
+
+
+def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64("metric"), F.lit(buckets)).cast("int"))
+
+
+def _partition() -> Column:
+    """Name of a row's partition. A filter on it prunes, since it reads partition columns only."""
+    return F.concat_ws("/", *PARTITIONS)
+
+
+def _names(partitions: DataFrame) -> list[str]:
+    """Distinct partition names: bounded by the calendar and the buckets, not by rows."""
+    return sorted(r[0] for r in partitions.select(_partition()).distinct().collect())
+
+
 def _write_partitions(df: DataFrame, path: str) -> None:
     (
-        df.sortWithinPartitions(PARTITION_COLUMN, "metric", "timestamp")
+        df.sortWithinPartitions(*PARTITIONS, "metric", "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(*PARTITIONS)
         .parquet(path)
     )
 
 
 def _write_index(index: DataFrame, table_path: str) -> None:
-    index.select(*DAY_INDEX_COLUMNS).write.mode("overwrite").option(
+    index.select(*DAY_INDEX_COLUMNS, BUCKET_COLUMN).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy(PARTITION_COLUMN).parquet(index_path(table_path))
+    ).partitionBy(*PARTITIONS).parquet(index_path(table_path))
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -106,30 +135,27 @@ def _next_pending(spark: SparkSession, table_path: str) -> str:
 def _apply(spark: SparkSession, pending: str, table_path: str, hooks: Sequence[Hook]) -> list[dt.date]:
     """Put a ready merge into effect; repeating it changes nothing."""
     rows = spark.read.parquet(os.path.join(pending, "rows"))
+    buckets = _bucket_count(spark, table_path, SERIES_BUCKETS)
     # One entry per calendar date touched: bounded by the calendar span, not by rows.
     touched = sorted(r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect())
     _write_partitions(rows, table_path)
-    _write_index(day_index(rows), table_path)
+    _write_index(_in_buckets(day_index(rows), buckets), table_path)
     for hook in hooks:
         hook(spark, touched)
     files.touch(spark, f"{pending}/finished")
     return touched
 
 
-def changed_keys(
-    spark: SparkSession, readings: DataFrame, table_path: str, order_by: list[str], tz: str = DEFAULT_TZ
-) -> DataFrame:
-    """Keys of the batch whose winning reading differs from the stored one."""
-    best = readings.groupBy("metric", "timestamp").agg(
+def changed_keys(spark: SparkSession, readings: DataFrame, table_path: str, order_by: list[str]) -> DataFrame:
+    """Keys of the batch, which knows its partitions, whose winning reading differs from the stored one."""
+    best = readings.groupBy("metric", "timestamp", *PARTITIONS).agg(
         F.min_by(F.struct("value", *order_by), F.struct(*order_by)).alias("_r")
-    ).withColumn(PARTITION_COLUMN, local_date("timestamp", tz))
-    stored = _stored_rows(spark, table_path).select(
-        "metric", "timestamp", PARTITION_COLUMN, F.col("origin").alias("_old")
     )
-    joined = best.join(stored, ["metric", PARTITION_COLUMN, "timestamp"], "left")
+    stored = _stored_rows(spark, table_path).where(_partition().isin(_names(readings)))
+    joined = best.join(stored.select("metric", "timestamp", F.col("origin").alias("_old")), ["metric", "timestamp"], "left")
     new_origin = F.struct(*[F.col(f"_r.{c}").alias(c) for c in order_by])
     return joined.where(F.col("_old").isNull() | (new_origin < F.col("_old"))).select(
-        "metric", PARTITION_COLUMN, "timestamp"
+        "metric", *PARTITIONS, "timestamp"
     )
 
 
@@ -141,19 +167,23 @@ def merge_readings(
     intervals: DataFrame | None,
     tz: str = DEFAULT_TZ,
     hooks: Sequence[Hook] = (),
+    buckets: int = SERIES_BUCKETS,
 ) -> list[dt.date]:
     """Merge ``readings`` into the stored table at ``table_path``.
 
-    Returns the local dates whose partitions were rewritten (empty when the
+    Returns the local dates in which partitions were rewritten (empty when the
     batch changes nothing), those of an interrupted merge that this call
-    finished included. Creates the table when it does not exist yet. ``hooks``
-    run with the dates of each merge before it counts as finished.
+    finished included. Creates the table, with ``buckets`` below each date, when it
+    does not exist yet. ``hooks`` run with the dates of each merge before it
+    counts as finished. Readings without a metric or an instant are left out.
     """
     checkpoint_dir(spark)
     finished = [day for run in _pending_merges(spark, table_path) for day in _apply(spark, run, table_path, hooks)]
+    buckets = _bucket_count(spark, table_path, buckets)
+    readings = readings.where(F.col("metric").isNotNull() & F.col("timestamp").isNotNull())
     readings = readings.select("metric", "timestamp", "value", *order_by).checkpoint(eager=True)
     if files.exists(spark, index_path(table_path)):
-        rebuilt = _rebuilt_partitions(spark, readings, table_path, order_by, intervals, tz)
+        rebuilt = _rebuilt_partitions(spark, readings, table_path, order_by, intervals, tz, buckets)
     elif readings.isEmpty():
         rebuilt = None
     else:
@@ -162,7 +192,8 @@ def merge_readings(
         return sorted(set(finished))
 
     pending = _next_pending(spark, table_path)
-    _write_partitions(rebuilt.select(*SAMPLE_COLUMNS, "origin", PARTITION_COLUMN), os.path.join(pending, "rows"))
+    rebuilt = _in_buckets(rebuilt.select(*SAMPLE_COLUMNS, "origin", PARTITION_COLUMN), buckets)
+    _write_partitions(rebuilt, os.path.join(pending, "rows"))
     files.touch(spark, f"{pending}/ready")
     touched = _apply(spark, pending, table_path, hooks)
     files.remove_own(spark, os.path.join(pending, "rows"))
@@ -170,12 +201,19 @@ def merge_readings(
 
 
 def _rebuilt_partitions(
-    spark: SparkSession, readings: DataFrame, table_path: str, order_by: list[str], intervals: DataFrame | None, tz: str
+    spark: SparkSession,
+    readings: DataFrame,
+    table_path: str,
+    order_by: list[str],
+    intervals: DataFrame | None,
+    tz: str,
+    buckets: int,
 ) -> DataFrame | None:
-    """New rows of every date that the batch changes, or None when it changes nothing."""
-    changed = changed_keys(spark, readings, table_path, order_by, tz)
+    """New rows of every partition that the batch changes, or None when it changes nothing."""
+    readings = _in_buckets(readings.withColumn(PARTITION_COLUMN, local_date("timestamp", tz)), buckets)
+    changed = changed_keys(spark, readings, table_path, order_by)
     changed_days = changed.select("metric", PARTITION_COLUMN).distinct()
-    index = spark.read.parquet(index_path(table_path)).select(*DAY_INDEX_COLUMNS)
+    index = spark.read.parquet(index_path(table_path))
     # The next date with samples after each changed (metric, date) holds the
     # successor of that date's last changed key.
     days = changed_days.withColumn("_changed", F.lit(True)).unionByName(
@@ -183,16 +221,16 @@ def _rebuilt_partitions(
     ).groupBy("metric", PARTITION_COLUMN).agg(F.max("_changed").alias("_changed"))
     following = F.lead(PARTITION_COLUMN).over(Window.partitionBy("metric").orderBy(PARTITION_COLUMN))
     dates = days.withColumn("_next", following).where("_changed").select(
-        F.explode(F.array(PARTITION_COLUMN, "_next")).alias(PARTITION_COLUMN)
-    ).where(F.col(PARTITION_COLUMN).isNotNull()).distinct()
-    touched = sorted(r[0] for r in dates.collect())
+        "metric", F.explode(F.array(PARTITION_COLUMN, "_next")).alias(PARTITION_COLUMN)
+    )
+    touched = _names(_in_buckets(dates.where(F.col(PARTITION_COLUMN).isNotNull()), buckets))
     if not touched:
         return None
 
-    old_rows = _stored_rows(spark, table_path).where(F.col(PARTITION_COLUMN).isin(touched))
-    batch_rows = readings.where(local_date("timestamp", tz).isin(touched))
+    old_rows = _stored_rows(spark, table_path).where(_partition().isin(touched))
+    batch_rows = readings.where(_partition().isin(touched)).drop(*PARTITIONS)
     pool = _as_readings(old_rows, order_by).unionByName(batch_rows)
-    prior = index.where(~F.col(PARTITION_COLUMN).isin(touched))
+    prior = index.where(~_partition().isin(touched))
     return derive_samples(pool, order_by, intervals, tz=tz, prior_days=prior, keep_origin=True)
 
 

@@ -5,8 +5,9 @@ An export file holds a header line and one data line per metric. Header fields
 ``Value Suffix``; every later field is an instant label such as
 ``Sun Feb 01 2026 06:11:20 GMT-0500 (hora local)``. Files disagree on their
 instants, so reading a folder with one shared header would pin values to the
-wrong times. Here every file is one row (its whole text), split into lines and
-fields with its *own* header, and unpivoted to one row per usable cell.
+wrong times. Here every file is one row (its whole text), split into records and
+fields with its *own* header, and unpivoted to one row per usable cell. A record
+is a line, or several where a quoted field holds line breaks.
 
 All parsing is built-in column expressions (regular expressions, higher-order
 ``transform``/``filter`` and ``try_to_timestamp``), so it runs inside the JVM
@@ -26,22 +27,27 @@ FIRST_LABEL_FIELD = 5
 # order, then the earlier data line, then the earlier field.
 EXPORT_ORDER = ["file_name", "line_no", "field_no"]
 
-# One CSV field per match: a comma, then a double-quoted field (quotes doubled
-# inside) or a run of non-comma characters. Lines get a comma in front, so that
-# an empty first field is a match like any other.
-_FIELD_RE = r',("(?:[^"]++|"")*+"|[^,]*)'
+# A CSV field: double-quoted, with quotes doubled inside and line breaks allowed,
+# or plain. A quote that is not closed before a comma or line end is an ordinary
+# character and does not swallow the lines after it. All repeats are possessive,
+# so records of any length are matched in a loop, without backtracking.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+_RECORD_RE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# Records get a comma in front, so that an empty first field is a match like any other.
+_FIELD_RE = f",({_FIELD})"
+_QUOTED_RE = r'(?s)^"(.*)"\z'
 # A browser date label once its parenthesised zone name is removed.
 _LABEL_RE = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{1,2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} GMT[+-][0-9]{4}$"
 _LABEL_FORMAT = "MMM d yyyy HH:mm:ss 'GMT'Z"
 
 
 def _unquote(f: Column) -> Column:
-    inner = F.regexp_extract(f, r'^"(.*)"$', 1)
-    return F.when(f.rlike(r'^"(.*)"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    inner = F.regexp_extract(f, _QUOTED_RE, 1)
+    return F.when(f.rlike(_QUOTED_RE), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def fields_of(line: Column) -> Column:
-    """Fields of a CSV line, quotes removed."""
+    """Fields of a CSV record, quotes removed."""
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_RE), 1), _unquote)
 
 
@@ -69,8 +75,8 @@ def spread_files(export_files: DataFrame) -> DataFrame:
 def _files(export_files: DataFrame) -> DataFrame:
     export_files = spread_files(export_files)
     text = F.regexp_replace("content", "^\ufeff", "")
-    lines = F.split(text, "\r?\n")
-    header = fields_of(F.element_at(lines, 1))
+    lines = F.regexp_extract_all(text, F.lit(_RECORD_RE), 1)
+    header = fields_of(F.regexp_extract(text, _RECORD_RE, 1))
     return export_files.select(
         "file_name",
         "uploaded_at",

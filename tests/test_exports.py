@@ -121,6 +121,32 @@ def test_quoted_names_bom_and_offsets(spark):
     assert cells[0].timestamp == dt.datetime(2026, 3, 1, 5, 0, 10)
 
 
+def test_quoted_line_breaks_stay_in_their_field(spark):
+    """Names and labels with line breaks, doubled and unclosed quotes, against the csv module (made up for the test)."""
+    first, second = label("06:00:00"), label("06:00:10")
+    broken_label = second.replace(" (", "\n(")
+    text = f'{HEADER},{first},"{broken_label}"\r\n"Venues\r\nonline","a ""b""\n,c",,,1,2\r\n\r\n5" pipe,plain,,,3,"4"\n"",x,,,"5",6'
+    expected = []
+    header, *data = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+    for line_no, row in enumerate(data, start=1):
+        expected += [(line_no, n + 1, row[1], parse_label(header[n].replace("\n", " ")), float(row[n])) for n in (4, 5)]
+    cells = exports.export_cells(_files(spark, [("q.csv", text)])).orderBy("line_no", "field_no").collect()
+    assert [(c.line_no, c.field_no, c.metric, c.timestamp, c.value) for c in cells] == expected
+    assert {c.metric for c in cells} == {'a "b"\n,c', "plain", "x"}
+
+    # An unclosed quote costs its own field, not the lines after it.
+    torn = f'{HEADER},{first}\nv,"m,,,1\nv,n,,,2\n"v,o,,,3'
+    cells = exports.export_cells(_files(spark, [("t.csv", torn)])).orderBy("line_no").collect()
+    assert [(c.metric, c.value) for c in cells] == [('"m', 1.0), ("n", 2.0), ("o", 3.0)]
+
+
+def test_very_long_quoted_records(spark):
+    """Thousands of quoted fields and a field of a megabyte (made up for the test)."""
+    many = ",".join(['"1"'] * 20_000)
+    text = f'{HEADER},{label("06:00:00")}\n"{"long " * 200_000}\n",m,,,{many}\n'
+    assert [c.value for c in exports.export_cells(_files(spark, [("l.csv", text)])).collect()] == [1.0]
+
+
 def test_failures_and_empty_folder(spark):
     # Deliberately broken files, made up for the test.
     files = _files(spark, [("e.csv", "  \n"), ("n.csv", "Plot name,x\n1,2"), ("h.csv", HEADER + "," + label("06:00:00"))])

@@ -1,9 +1,12 @@
 """Incremental merges must equal a full rebuild, whatever the cutoff."""
 
+import datetime as dt
+
 import pytest
 
 from gaugeflow import jobs
 from gaugeflow.operators import samples
+from gaugeflow.plans import merge
 
 from oracle import assert_same, duck
 
@@ -24,3 +27,28 @@ def test_export_merge_equals_rebuild(spark, sf_small, cutoff):
     merged = jobs.export_incremental_merge(spark, sf_small, cutoff=cutoff)
     full = jobs.export_samples(spark, sf_small).toPandas()
     assert_same(merged, full, ["metric", "timestamp"])
+
+
+def test_one_late_reading_rewrites_one_bucket(spark, tmp_path):
+    """Forty series over three days (made up for the test); a late reading of one of them leaves the other buckets' files."""
+    schema = "metric string, timestamp timestamp, value double, received_at timestamp, point_id long"
+    rows = [
+        (f"m{m}", dt.datetime(2026, 3, day, 12, 0, second), float(m + second), dt.datetime(2026, 3, day, 13), 100 * m + second)
+        for m in range(40)
+        for day in (2, 3, 4)
+        for second in (0, 20)
+    ]
+    late = [("m7", dt.datetime(2026, 3, 3, 12, 0, 10), 50.0, dt.datetime(2026, 3, 5), 9000)]
+    table = str(tmp_path / "samples")
+    merge.merge_readings(spark, spark.createDataFrame(rows, schema), table, samples.DATAPOINT_ORDER, None, buckets=4)
+    files = lambda: {str(f.relative_to(table)) for f in (tmp_path / "samples").rglob("*.parquet")}
+    before = files()
+    assert len({f.rsplit("/", 1)[0] for f in before}) == 3 * 4
+
+    # The number of buckets stays that of the table.
+    touched = merge.merge_readings(spark, spark.createDataFrame(late, schema), table, samples.DATAPOINT_ORDER, None, buckets=9)
+    assert touched == [dt.date(2026, 3, 3), dt.date(2026, 3, 4)]
+    changed = {f.rsplit("/", 1)[0] for f in before ^ files()}
+    assert len(changed) == 2 and len({f.split("/")[1] for f in changed}) == 1
+    full = samples.derive_samples(spark.createDataFrame(rows + late, schema), samples.DATAPOINT_ORDER)
+    assert sorted(map(tuple, merge.read_table(spark, table).collect())) == sorted(map(tuple, full.collect()))
