@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the shared checkpoint folder that nothing else uses."""
+    return f"{checkpoint_dir(spark)}/gaugeflow-llm/{name}-{uuid.uuid4().hex}"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
@@ -27,7 +32,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     chain, and it gives the planner real sizes for the joins that follow.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/gaugeflow-llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

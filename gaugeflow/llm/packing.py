@@ -24,6 +24,8 @@ from gaugeflow.llm.common import text_blocks
 
 #: Split pattern that belongs to the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Strings that the vocabulary keeps whole, wherever they stand in a text.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 #: Tokens that one index holds at a time.
 SHARD_TOKENS = 4_000_000
 #: Terms of a seed document that are looked up: those with its highest BM25 weights.
@@ -35,7 +37,7 @@ _K1, _B = 1.2, 0.75
 def _encoding(ranks: str) -> tiktoken.Encoding:
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=ADDED_TOKENS)
 
 
 class _Index:
@@ -121,8 +123,7 @@ def pack_documents(
     """Cut and pack the token ids of every document into sequences of ``length`` ids.
 
     ``ranks`` is the path of a byte-level vocabulary (tiktoken ranks) that the
-    executors can open. A document is the ids of its text, with no special
-    tokens, then ``end_id``; a null text is empty. Returns one row per piece:
+    executors can open. A document is the ids of its text, then ``end_id``; a null text is empty. Returns one row per piece:
     ``doc_id``, ``start`` (its ids before the piece), ``length``, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence. Repeated rows are packed like any others.
@@ -137,7 +138,7 @@ def pack_documents(
         for block in text_blocks(batches):
             keys.append(block["doc_id"])
             for text in block["text"].to_pylist():
-                found = encode.encode_to_numpy(text, disallowed_special=()) if text else end[:0]
+                found = encode.encode_to_numpy(text, allowed_special="all") if text else end[:0]
                 ids.append(np.concatenate([found, end]))
                 held += len(ids[-1])
             if held >= shard_tokens:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import chat_format
-from gaugeflow.llm.common import read_table
+from gaugeflow.llm.common import new_folder, read_table
 from gaugeflow.llm.importance import draw_by_importance
 from gaugeflow.llm.jaccard_join import near_duplicates
 from gaugeflow.llm.main_text import main_text
@@ -24,7 +24,7 @@ from gaugeflow.llm.mixing import mixing_plan
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality import judge_quality
 from gaugeflow.llm.secret_scan import find_secrets
-from gaugeflow.llm.sharding import shard_of, shuffle_into_shards
+from gaugeflow.llm.sharding import shard_of, shuffle_into_shards, write_shards
 from gaugeflow.llm.substring_dedup import remove_repeated_passages
 from gaugeflow.llm.token_counts import count_tokens
 from gaugeflow.llm.vector_search import scaled_vectors, top_inner_products
@@ -44,9 +44,9 @@ def packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str, n_shards: int = 40) -> DataFrame:
-    """Shard and place of every document, and its shard if there were one more."""
+    """Write all documents in shuffled shards; return where each lies, and its shard if there were one more."""
     shuffled = shuffle_into_shards(read_table(spark, folder, "documents"), n_shards)
-    return shuffled.select(
+    return write_shards(shuffled, new_folder(spark, "shards")).select(
         "doc_id",
         "size",
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),

@@ -29,10 +29,17 @@ def shard_of(key: str, n_shards: int, seed: int = 0) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
-def _fisher_yates(key: tuple, table: pa.Table, seed: int) -> pa.Table:
+def _free(name: str, taken: list[str]) -> str:
+    """A column name that starts like ``name`` and is not taken, whatever its case."""
+    while name.lower() in (t.lower() for t in taken):
+        name += "_"
+    return name
+
+
+def _fisher_yates(key: tuple, table: pa.Table, seed: int, hashed: str) -> pa.Table:
     """Shuffle one bucket; sorting by hash first makes a rerun give the same order."""
     rng = np.random.Generator(np.random.PCG64([seed, *(int(k.as_py()) for k in key)]))
-    order = np.argsort(table["_order"].to_numpy(), kind="stable")
+    order = np.argsort(table[hashed].to_numpy(), kind="stable")
     rng.shuffle(order)
     place = pa.array(np.arange(len(order)), pa.int64())
     return table.take(pa.array(order)).append_column("slot", place)
@@ -55,30 +62,34 @@ def shuffle_into_shards(
     base = docs.drop("size", "shard", "slot").withColumn(
         "size", F.coalesce(F.octet_length(text_col).cast("long"), F.lit(0)) + 16
     )
+    hashed, bucket, first_slot = (_free(name, base.columns) for name in ("_order", "_bucket", "_first"))
     placed = base.withColumn("shard", shard_of(id_col, n_shards, seed)).withColumn(
-        "_order", F.xxhash64(F.lit(seed), *base.columns)
+        hashed, F.xxhash64(F.lit(seed), *base.columns)
     )
     volume = placed.agg(F.sum("size")).first()[0] or 0
     per_shard = max(1, -(-volume // (n_shards * bucket_bytes)))
-    placed = placed.withColumn("_bucket", F.pmod(F.col("_order"), F.lit(per_shard)))
+    placed = placed.withColumn(bucket, F.pmod(F.col(hashed), F.lit(per_shard)))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema) + ", slot long"
-    shuffled = placed.groupBy("shard", "_bucket").applyInArrow(
-        lambda key, table: _fisher_yates(key, table, seed), schema
+    shuffled = placed.groupBy("shard", bucket).applyInArrow(
+        lambda key, table: _fisher_yates(key, table, seed, hashed), schema
     )
-    counts = placed.groupBy("shard", "_bucket").count()
-    before = W.partitionBy("shard").orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)
-    first = counts.withColumn("_first", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
+    counts = placed.groupBy("shard", bucket).agg(F.count(F.lit(1)).alias("n"))
+    before = W.partitionBy("shard").orderBy(bucket).rowsBetween(W.unboundedPreceding, -1)
+    first = counts.select("shard", bucket, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(first_slot))
     if n_shards * per_shard <= MOST_BROADCAST:
         first = F.broadcast(first)
     return (
-        shuffled.join(first, ["shard", "_bucket"])
-        .withColumn("slot", F.col("slot") + F.col("_first"))
+        shuffled.join(first, ["shard", bucket])
+        .withColumn("slot", F.col("slot") + F.col(first_slot))
         .select(*base.columns, "shard", "slot")
     )
 
 
-def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Write one folder per shard, its files sorted by slot."""
-    shuffled.repartition("shard", F.floor(F.col("slot") / 1_000_000)).sortWithinPartitions("shard", "slot").write.partitionBy(
-        "shard"
-    ).parquet(path)
+def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
+    """Write one folder per shard and read them back.
+
+    The shuffled buckets are written where they are: each file holds whole
+    buckets of one shard, sorted by slot.
+    """
+    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return shuffled.sparkSession.read.schema(shuffled.schema).parquet(path)

@@ -22,7 +22,7 @@ from gaugeflow.llm.overlap_search import link_sets
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality import judge_quality
 from gaugeflow.llm.sample_pages import sample_page
-from gaugeflow.llm.sharding import shuffle_into_shards
+from gaugeflow.llm.sharding import shard_of, shuffle_into_shards, write_shards
 from gaugeflow.llm.substring_dedup import remove_repeated_passages
 from gaugeflow.llm.token_counts import WORD_START, LongestMatch, count_tokens
 from gaugeflow.llm.vector_search import top_inner_products
@@ -97,6 +97,10 @@ def test_packing_holds_every_token_once(docs):
     for i, text in enumerate(_texts()):
         ids = b"".join(pieces[pieces.doc_id == i].ids)
         assert np.frombuffer(ids, np.uint32).tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    # The vocabulary's own end mark, quoted in a text made up for the test, is one id.
+    text = "end  <|endoftext|> of<|endoftext|>"
+    quoted = pack_documents(docs.sparkSession.createDataFrame([(1, text)], "doc_id long, text string"), path).first()
+    assert np.frombuffer(quoted.ids, np.uint32).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
     for _, part in pieces.sort_values("offset").groupby("sequence_id"):
         assert part.offset.tolist() == [0, *part.length.cumsum().tolist()[:-1]]
         assert part.length.sum() <= 64
@@ -110,6 +114,27 @@ def test_shards_hold_every_record_in_a_repeatable_order(docs):
         assert sorted(part.slot) == list(range(len(part)))
 
 
+def test_written_shards_read_back(docs, tmp_path):
+    """Extra columns keep their values, names that clash with working columns included."""
+    extra = docs.withColumns({name: F.col("doc_id") for name in ("_order", "_bucket", "_First", "n")})
+    written = write_shards(shuffle_into_shards(extra, 4, bucket_bytes=2000), str(tmp_path / "shards")).toPandas()
+    plain = shuffle_into_shards(docs, 4, bucket_bytes=2000).toPandas().sort_values("doc_id")
+    written = written.sort_values("doc_id")
+    assert written.text.tolist() == [t for t in _texts()] and written.shard.tolist() == plain.shard.tolist()
+    assert all((written[name] == written.doc_id).all() for name in ("_order", "_bucket", "_First", "n"))
+    for _, part in written.groupby("shard"):
+        assert sorted(part.slot) == list(range(len(part)))
+    empty = write_shards(shuffle_into_shards(docs.limit(0), 4), str(tmp_path / "none"))
+    assert empty.count() == 0
+
+
+def test_one_more_shard_only_takes_rows(spark):
+    ids = spark.range(20_000).select("id", *[shard_of("id", n).alias(f"of_{n}") for n in (7, 8)]).toPandas()
+    moved = ids[ids.of_7 != ids.of_8]
+    assert (moved.of_8 == 7).all() and 2_200 < len(moved) < 2_800
+    assert ids.of_7.value_counts().between(2_600, 3_100).all()
+
+
 def test_mix_meets_targets(docs):
     plan = mixing_plan(docs).toPandas()
     assert abs(plan.drop_duplicates("source").target.sum() - 1.5 * plan["size"].sum()) < 1
