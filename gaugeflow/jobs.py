@@ -54,7 +54,7 @@ def build_datapoint_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _write_datapoint_samples(spark: SparkSession, base_dir: str, path: str) -> str:
-    return store.write_samples(build_datapoint_samples(spark, base_dir), path, mode="errorifexists")
+    return store.write_samples(build_datapoint_samples(spark, base_dir), path, mode="overwrite")
 
 
 def samples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,8 +70,8 @@ def datapoint_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     Drops readings without an instant or a finite value, keeps the
     earliest-received reading per ``(metric, timestamp)``, derives the
     gap-aware rate of change and writes the table partitioned by local date.
-    Each run writes a new version folder that later queries are then served
-    from, so a rerun after a stop gives the same table and no reader loses its files.
+    Later queries are served from the new table. A rerun replaces the copy
+    before the last one, so storage does not grow with the number of runs.
     """
     table = store.rebuilt(spark, base_dir, SAMPLES, lambda path: _write_datapoint_samples(spark, base_dir, path))
     return table.select(*sample_ops.SAMPLE_COLUMNS)
@@ -399,7 +399,7 @@ def _sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _write_rollup(spark: SparkSession, base_dir: str, unit: str, path: str) -> str:
-    rollups.rollup(_sample_rows(spark, base_dir), unit).write.mode("errorifexists").parquet(path)
+    rollups.rollup(_sample_rows(spark, base_dir), unit).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -458,9 +458,12 @@ def period_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def metric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-metric KPI record; also writes the nested JSON summary report."""
     rows = _sample_rows(spark, base_dir)
-    ingest.summary_report(rows).write.mode("errorifexists").json(
-        store.new_version(spark, base_dir, "summary_report")
-    )
+
+    def write_report(path: str) -> str:
+        ingest.summary_report(rows).write.mode("overwrite").json(path)
+        return path
+
+    store.replaced(spark, base_dir, "summary_report", write_report)
     return rollups.metric_summary(rows)
 
 
@@ -519,9 +522,12 @@ def datapoint_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     use_utc(spark)
     rows = quality.datapoint_quarantine(read_table(spark, base_dir, "datapoints"))
-    path = store.new_version(spark, base_dir, "datapoint_quarantine")
-    rows.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+
+    def write(path: str) -> str:
+        rows.write.mode("overwrite").parquet(path)
+        return path
+
+    return store.rebuilt(spark, base_dir, "datapoint_quarantine", write, ("datapoints",))
 
 
 def _intervals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -571,7 +577,7 @@ def _run_export_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> str:
         read_table(spark, base_dir, "export_files"),
         read_table(spark, base_dir, "gauge_series"),
         out_dir,
-        mode="errorifexists",
+        mode="overwrite",
     )
 
 
@@ -580,7 +586,7 @@ def export_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Writes the sample table (partitioned by local date), the minute and hour
     rollups, the summary report and the failure list below the store folder,
-    as a new version that later queries are then served from.
+    from which later queries are served. A rerun replaces every output.
     """
     table = store.rebuilt(
         spark, base_dir, EXPORTS, lambda path: _run_export_ingest(spark, base_dir, path), EXPORT_SOURCES
@@ -644,7 +650,7 @@ def combined_samples(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ) -
             read_table(spark, base_dir, "gauge_series"),
             tz,
         )
-        return store.write_samples(combined, path, tz)
+        return store.write_samples(combined, path, tz, mode="overwrite")
 
     table = store.rebuilt(spark, base_dir, "combined_samples", build, ("export_files", *store.SAMPLE_SOURCES), tz)
     return table.drop(store.PARTITION_COLUMN)
@@ -766,7 +772,7 @@ def forecast_baseline(spark: SparkSession, base_dir: str, tz: str = DEFAULT_TZ)
 
 
 def _write_forecast(spark: SparkSession, base_dir: str, tz: str, path: str) -> str:
-    _baseline_forecast(hourly_training_set(spark, base_dir), tz).write.mode("errorifexists").parquet(path)
+    _baseline_forecast(hourly_training_set(spark, base_dir), tz).write.mode("overwrite").parquet(path)
     return path
 
 

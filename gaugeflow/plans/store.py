@@ -10,7 +10,13 @@ state of its source files (names, lengths, change times) and its options. Any
 session that meets the same state reads the same table; new source rows or
 another time zone lead to another pointer, so a stale table is never served. A
 pointer is written after its table is complete, so an interrupted run leaves
-nothing that could be read. Tables without a pointer to them may be deleted.
+nothing that could be read.
+
+A job that writes a table anew puts it in one of two places and leaves the last
+copy in the other, so reruns replace tables instead of piling them up, and a
+reader of the last copy can finish. One run at a time may rewrite a table. Only a
+table that a question finds missing gets a folder of its own, since several
+sessions may ask at once.
 """
 
 from __future__ import annotations
@@ -32,6 +38,7 @@ PARTITION_COLUMN = "local_date"
 SAMPLE_SOURCES = ("datapoints", "gauge_series")
 # Raise when the meaning of a stored table changes, so that older ones are rebuilt.
 TABLE_FORMAT = 1
+PLACES = ("a", "b")
 
 
 def source_key(base_dir: str) -> str:
@@ -75,12 +82,7 @@ def session_table(spark: SparkSession, base_dir: str, *names: str) -> str:
 
 
 def new_version(spark: SparkSession, base_dir: str, name: str) -> str:
-    """A fresh folder for one run's copy of table ``name``.
-
-    Every run of a writing job gets its own folder and the pointer is then set to
-    it, so DataFrames opened on an earlier version keep valid files and no job
-    ever deletes a table that someone may still be reading.
-    """
+    """A fresh folder for a copy of table ``name`` that no other session writes to."""
     return session_table(spark, base_dir, name, "v-" + uuid.uuid4().hex[:10])
 
 
@@ -101,9 +103,34 @@ def remember(spark: SparkSession, where: str, path: str) -> None:
 
 
 def recall(spark: SparkSession, where: str) -> str | None:
-    """The table that the pointer leads to, if there is one and it still exists."""
+    """The table that the pointer leads to, if there is one and no other took its place."""
     path = files.text_of(spark, where)
-    return path if path and files.exists(spark, path) else None
+    if not path or not files.exists(spark, path):
+        return None
+    for place in PLACES:
+        folder = os.path.join(os.path.dirname(where), place)
+        if path == folder or path.startswith(folder + "/"):
+            return path if files.text_of(spark, folder + ".owner") == where else None
+    return path
+
+
+def replaced(spark: SparkSession, base_dir: str, name: str, build, sources=SAMPLE_SOURCES, options: str = "") -> str:
+    """Write table ``name`` anew, over the copy before the last one, and return where it lies.
+
+    ``build(path)`` must overwrite what is at ``path``, and return the path of the
+    table, which may lie below it.
+    """
+    use_utc(spark)
+    where = pointer(spark, base_dir, name, sources, options)
+    newest = session_table(spark, base_dir, name, "newest")
+    place = PLACES[files.text_of(spark, newest) == PLACES[0]]
+    folder = session_table(spark, base_dir, name, place)
+    files.touch(spark, folder + ".owner")  # from here on, no pointer may lead to the old copy
+    path = build(folder)
+    files.touch(spark, folder + ".owner", where)
+    remember(spark, where, path)
+    files.touch(spark, newest, place)
+    return path
 
 
 def stored(spark: SparkSession, base_dir: str, name: str, build, sources=SAMPLE_SOURCES, options: str = "") -> DataFrame:
@@ -122,11 +149,7 @@ def stored(spark: SparkSession, base_dir: str, name: str, build, sources=SAMPLE_
 
 def rebuilt(spark: SparkSession, base_dir: str, name: str, build, sources=SAMPLE_SOURCES, options: str = "") -> DataFrame:
     """Write table ``name`` anew, whatever is stored, and read it."""
-    use_utc(spark)
-    where = pointer(spark, base_dir, name, sources, options)
-    path = build(new_version(spark, base_dir, name))
-    remember(spark, where, path)
-    return read_samples(spark, path)
+    return read_samples(spark, replaced(spark, base_dir, name, build, sources, options))
 
 
 def with_partition_bounds(

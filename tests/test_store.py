@@ -29,6 +29,37 @@ def test_new_rows_reach_derived_tables(spark, sf_tiny, tmp_path):
     assert second == sorted(map(str, jobs.hourly_pattern(spark, sf_tiny).collect())) != sorted(map(str, first))
 
 
+def test_reruns_replace_tables(spark, tmp_path):
+    """Two places take turns; a pointer to a place that another table took leads nowhere."""
+    folder, rows = str(tmp_path), lambda n: spark.range(n)
+
+    def written(n, options=""):
+        def build(path):
+            rows(n).write.mode("overwrite").parquet(f"{path}/rows")
+            return f"{path}/rows"
+
+        return store.replaced(spark, folder, "numbers", build, (), options)
+
+    paths = [written(n) for n in (1, 2, 3)]
+    assert paths[0] == paths[2] != paths[1]
+    known = store.pointer(spark, folder, "numbers", ())
+    assert spark.read.parquet(store.recall(spark, known)).count() == 3
+
+    def stopped(path):
+        rows(9).write.mode("overwrite").parquet(f"{path}/rows")
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        store.replaced(spark, folder, "numbers", stopped, ())
+    assert spark.read.parquet(store.recall(spark, known)).count() == 3
+
+    written(4, "other options")
+    assert spark.read.parquet(store.recall(spark, known)).count() == 3
+    written(5, "other options")
+    assert store.recall(spark, known) is None
+    assert len([n for n in store.files.names(spark, os.path.dirname(known)) if n in ("a", "b") or n.startswith("v-")]) == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
