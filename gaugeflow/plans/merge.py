@@ -93,7 +93,8 @@ def _names(partitions: DataFrame) -> list[str]:
 
 def _write_partitions(df: DataFrame, path: str) -> None:
     (
-        df.sortWithinPartitions(*PARTITIONS, "metric", "timestamp")
+        df.hint("rebalance", *PARTITIONS)  # few files per partition, which every later batch has to read
+        .sortWithinPartitions(*PARTITIONS, "metric", "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
