@@ -5,8 +5,8 @@ the median absolute deviation (MAD) around it are computed over the metric's
 whole history. A sample's robust z-score is
 ``(net_flow - median) / (1.4826 * MAD)``; a zero MAD gives no score.
 
-The statistics table has at most 24 rows per metric, so joining it back is a
-small-side join that adaptive execution broadcasts when it is small enough.
+The statistics table has at most 24 rows per metric, so it is broadcast wherever
+samples meet it, and the samples themselves are never shuffled for a join.
 Exact medians come from :func:`gaugeflow.functions.quantiles.grouped_median`,
 which sorts small groups in place and narrows large ones with sketch brackets,
 so a hot metric never lands whole in one task. ``approx=True`` uses
@@ -74,17 +74,18 @@ def hour_profile(
             return F.percentile_approx(c, 0.5, accuracy) if approx else F.median(c)
 
         medians = flow.groupBy(*keys).agg(median(F.col("net_flow")).alias("hour_median"))
-        deviations = flow.select(*keys, "net_flow").join(medians, keys)
+        deviations = flow.select(*keys, "net_flow").join(F.broadcast(medians), keys)
         # The median is constant within a group, so grouping by it as well carries
         # it through without a second aggregate or join.
         return deviations.groupBy(*keys, "hour_median").agg(
             median(F.abs(F.col("net_flow") - F.col("hour_median"))).alias("hour_mad")
         )
-    medians = grouped_median(flow, keys, "net_flow").withColumnRenamed("median", "hour_median")
-    deviations = flow.select(*keys, "net_flow").join(medians, keys).withColumn(
+    medians = grouped_median(flow, keys, "net_flow", few_groups=True).withColumnRenamed("median", "hour_median")
+    medians = medians.checkpoint(eager=True)
+    deviations = flow.select(*keys, "net_flow").join(F.broadcast(medians), keys).withColumn(
         "_dev", F.abs(F.col("net_flow") - F.col("hour_median"))
     )
-    mads = grouped_median(deviations, keys, "_dev").withColumnRenamed("median", "hour_mad")
+    mads = grouped_median(deviations, keys, "_dev", few_groups=True).withColumnRenamed("median", "hour_mad")
     return medians.join(mads, keys)
 
 
@@ -94,7 +95,7 @@ def score_against(flow: DataFrame, profile: DataFrame, threshold: float) -> Data
         F.col("hour_mad") != 0,
         (F.col("net_flow") - F.col("hour_median")) / (F.lit(MAD_SCALE) * F.col("hour_mad")),
     )
-    scored = flow.join(profile, ["metric", "hour"]).withColumn("z_robust", z)
+    scored = flow.join(F.broadcast(profile), ["metric", "hour"]).withColumn("z_robust", z)
     return scored.withColumns(
         {
             "is_anomaly": F.coalesce(F.abs("z_robust") > F.lit(threshold), F.lit(False)),
